@@ -86,21 +86,44 @@ def minhash_signatures(docs: DataFrame, k: int = 8, n: int = 20, seed: int = 42,
                        doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, signature`` (array of n shingles) for documents with at least one shingle.
 
-    Entry i is the shingle with the least ``(a_i * (H(s) mod p) + b_i) mod p``, ties to the
-    smaller shingle.  Shingles are exploded next to their document and reduced with
-    ``min_by`` per document; the partial aggregate runs in the task that read the document,
-    so the shuffle carries one row per document, never the shingles.  Repeated rows of one
-    doc_id give the same minima, so the input need not be deduplicated first.
+    Entry i is the shingle with the least ``(a_i * h + b_i) mod p``, ``h = H(s) mod p``, ties
+    to the smaller shingle.  Two passes over the documents, hash-partitioned by doc_id once:
+
+    1. explode the shingles next to their document and take, per document, the 20 minimum
+       permuted values as plain ``bigint`` minimums (a code-generated hash aggregate that
+       needs no exchange, since the rows are already partitioned by doc_id);
+    2. each permutation is a bijection modulo p, so the winning ``h`` of entry i is
+       ``(v_i - b_i) * a_i^-1 mod p``; explode again, keep the shingles whose ``h`` is one of
+       the winners, and take the smallest such shingle per entry (exact on hash ties).
+
+    Repeated rows of one doc_id give the same minima, so the input need not be deduplicated.
     """
-    p = F.lit(MERSENNE_PRIME)
-    ex = docs.select(col(doc_id).alias("doc_id"), F.explode(shingle_array(text, k)).alias("s"))
-    ex = ex.select("doc_id", "s", F.pmod(md5_prefix("s"), p).alias("h"))
-    entries = [
-        F.min_by("s", F.struct(F.pmod(F.lit(a) * F.col("h") + F.lit(b), p), F.col("s"))).alias(f"e{i}")
-        for i, (a, b) in enumerate(minhash_coefficients(n, seed))
-    ]
-    g = ex.groupBy("doc_id").agg(*entries)
-    return g.select("doc_id", F.array(*[F.col(f"e{i}") for i in range(n)]).alias("signature"))
+    from tablestats.operators.table import shuffle_partitions
+
+    p = MERSENNE_PRIME
+    coefs = minhash_coefficients(n, seed)
+    inverses = [pow(a, -1, p) for a, _ in coefs]
+    d = docs.select(col(doc_id).alias("doc_id"), col(text).alias("text"))
+    d = d.repartition(shuffle_partitions(d), "doc_id")
+
+    def hashed(frame: DataFrame) -> DataFrame:
+        ex = frame.select("*", F.explode(shingle_array("text", k)).alias("s")).drop("text")
+        return ex.withColumn("h", F.pmod(md5_prefix("s"), F.lit(p)))
+
+    mins = hashed(d).groupBy("doc_id").agg(
+        *[F.min(F.pmod(F.lit(a) * F.col("h") + F.lit(b), F.lit(p))).alias(f"v{i}") for i, (a, b) in enumerate(coefs)]
+    )
+    winners = mins.select(
+        "doc_id",
+        *[F.pmod(F.pmod(F.col(f"v{i}") - F.lit(b), F.lit(p)) * F.lit(inv), F.lit(p)).alias(f"w{i}")
+          for i, ((_, b), inv) in enumerate(zip(coefs, inverses))],
+    )
+    wanted = F.array(*[F.col(f"w{i}") for i in range(n)])
+    cand = hashed(d.join(winners, "doc_id")).filter(F.array_contains(wanted, F.col("h")))
+    picked = cand.groupBy("doc_id").agg(
+        *[F.min(F.when(F.col("h") == F.col(f"w{i}"), F.col("s"))).alias(f"e{i}") for i in range(n)]
+    )
+    return picked.select("doc_id", F.array(*[F.col(f"e{i}") for i in range(n)]).alias("signature"))
 
 
 def minhash_vectors(positions: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
@@ -123,6 +146,11 @@ def minhash_vectors(positions: DataFrame, n: int = 10, seed: int = 42) -> DataFr
 # --------------------------------------------------------------------------- Jaccard
 
 
+def shingle_set(text, k: int) -> Column:
+    """Shingles of ``text`` with NULL text taken as the empty set."""
+    return F.coalesce(shingle_array(text, k), F.array().cast("array<string>"))
+
+
 def jaccard_of_arrays(a: Column, b: Column) -> Column:
     """|A and B| / |A or B| of two arrays taken as sets; NULL when the union is empty."""
     inter = F.size(F.array_intersect(a, b))
@@ -137,7 +165,15 @@ def positional_agreement(a: Column, b: Column) -> Column:
 
 
 def _with_texts(pairs: DataFrame, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Attach ``t1`` and ``t2``, the texts of ``id1`` and ``id2`` (left joins keep every pair)."""
+    """Attach ``t1`` and ``t2``, the texts of ``id1`` and ``id2`` (left joins keep every pair).
+
+    The id pairs are hash-partitioned into the configured shuffle partition count first.  A
+    pair table is tiny next to the work it causes (shingling two texts), so without this the
+    adaptive planner could pack all pairs, and all that work, into a single task.
+    """
+    from tablestats.operators.table import shuffle_partitions
+
+    pairs = pairs.repartition(shuffle_partitions(pairs), "id1")
     d = docs.select(col(doc_id).alias("_id"), col(text).alias("_t"))
     one = pairs.join(d.withColumnsRenamed({"_id": "id1", "_t": "t1"}), "id1", "left")
     return one.join(d.withColumnsRenamed({"_id": "id2", "_t": "t2"}), "id2", "left")
@@ -149,7 +185,7 @@ def jaccard_exact(pairs: DataFrame, docs: DataFrame, k: int, doc_id: str = "doc_
     The texts are joined to the id pairs and shingled after the join.
     """
     t = _with_texts(pairs, docs, doc_id, text)
-    return t.select("id1", "id2", jaccard_of_arrays(shingle_array("t1", k), shingle_array("t2", k)).alias("jaccard"))
+    return t.select("id1", "id2", jaccard_of_arrays(shingle_set("t1", k), shingle_set("t2", k)).alias("jaccard"))
 
 
 def jaccard_from_signatures(pairs: DataFrame, sigs: DataFrame) -> DataFrame:
@@ -306,7 +342,7 @@ def similarity_report(pairs: DataFrame, docs: DataFrame, k: int = 3, max_distanc
     distance is below ``max_distance``, else 'no match'.
     """
     t = _with_texts(pairs, docs, doc_id, text)
-    j = jaccard_of_arrays(shingle_array("t1", k), shingle_array("t2", k))
+    j = jaccard_of_arrays(shingle_set("t1", k), shingle_set("t2", k))
     scored = t.select("id1", "id2", "t1", "t2", j.alias("jaccard"))
     missing = F.col("t1").isNull() | F.col("t2").isNull()
     matched = F.col("jaccard").isNotNull() & (F.lit(1.0) - F.col("jaccard") < F.lit(max_distance))
@@ -399,14 +435,13 @@ def prefix_filter_reps(docs: DataFrame, k: int = 8, max_distance: float = 0.2,
     sh = reps.select("doc_id", F.explode(shingle_array("text", k)).alias("shingle"))
     freq = sh.groupBy("shingle").agg(F.count(F.lit(1)).alias("_f"))
     ranked = sh.join(freq, "shingle")
-    per_doc = materialize(
-        ranked.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("_f", "shingle"))).alias("_ord"))
+    in_doc = Window.partitionBy("doc_id").orderBy("_f", "shingle")
+    whole = in_doc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordered = ranked.select(
+        "doc_id", "shingle", F.row_number().over(in_doc).alias("_r"), F.count(F.lit(1)).over(whole).alias("_n")
     )
-    size = F.size("_ord")
-    plen = size - F.ceil(F.lit(t) * size).cast("int") + 1
-    prefixes = per_doc.select(
-        "doc_id", size.alias("_n"), F.explode(F.slice("_ord", F.lit(1), plen)).alias("_tok")
-    ).select("doc_id", "_n", F.col("_tok.shingle").alias("shingle"))
+    plen = F.col("_n") - F.ceil(F.lit(t) * F.col("_n")).cast("bigint") + 1
+    prefixes = materialize(ordered.filter(F.col("_r") <= plen).select("doc_id", "_n", "shingle"))
     a = prefixes.select(F.col("doc_id").alias("id1"), F.col("_n").alias("n1"), "shingle")
     b = prefixes.select(F.col("doc_id").alias("id2"), F.col("_n").alias("n2"), "shingle")
     # Size filter: J >= t needs t * |larger| <= |smaller|.
@@ -418,7 +453,7 @@ def prefix_filter_reps(docs: DataFrame, k: int = 8, max_distance: float = 0.2,
     close = scored.filter(F.lit(1.0) - F.col("jaccard") < F.lit(max_distance))
     rep_pairs = close.select(F.col("id1").alias("r1"), F.col("id2").alias("r2"),
                              (F.lit(1.0) - F.col("jaccard")).alias("jaccard_distance"))
-    shingled = members.join(per_doc.select(F.col("doc_id").alias("rep")), "rep")
+    shingled = members.join(prefixes.select(F.col("doc_id").alias("rep")).distinct(), "rep")
     return shingled, rep_pairs
 
 

@@ -226,3 +226,109 @@ def corpus_dedup_keep_first(spark, data_dir, out_dir: str | None = None):
     out = kept.select("doc_id", "file_path", "uploaded_at", (F.col("_size") - 1).alias("dropped"), "text")
     out.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir).select("doc_id", "file_path", "uploaded_at", "dropped")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the same results.  `d` is each doc_id once; `sh8`/`sh2` are the
+# distinct shingles per document (code-point substrings); `sig` is the 20-entry signature as
+# rows (doc_id, i, s); H is the first 8 hex digits of MD5 read as an integer.
+
+_DOCS = "d AS (SELECT DISTINCT doc_id, text FROM articles)"
+_TOKENS = _DOCS + r""",
+tk AS (SELECT doc_id, regexp_split_to_array(regexp_replace(text, '(\r\n|\n|\r)$', ''), '\r\n|[ \r\n]') AS arr
+       FROM d WHERE text IS NOT NULL),
+t AS (SELECT doc_id, (generate_subscripts(arr, 1) - 1)::INTEGER AS pos, UNNEST(arr) AS word FROM tk)
+"""
+_STOP = "('the', 'that', 'The', 'a', 'is', 'these')"
+
+
+def _shingles_sql(name: str, k: int) -> str:
+    return (f"{name} AS (SELECT DISTINCT doc_id, substring(text, i, {k}) AS s FROM "
+            f"(SELECT doc_id, text, UNNEST(range(1, length(text) - {k} + 2)) AS i FROM d WHERE length(text) >= {k}))")
+
+
+def _signature_sql(n: int = N_HASHES) -> str:
+    return f"""coef AS (SELECT i::INTEGER AS i,
+                1 + ('0x' || substr(md5('{SEED}:a:' || i), 1, 8))::BIGINT % 2147483646 AS a,
+                ('0x' || substr(md5('{SEED}:b:' || i), 1, 8))::BIGINT % 2147483647 AS b FROM range({n}) r(i)),
+hs AS (SELECT doc_id, s, ('0x' || substr(md5(s), 1, 8))::BIGINT % 2147483647 AS h FROM sh8),
+perm AS (SELECT doc_id, i, s, ROW_NUMBER() OVER (PARTITION BY doc_id, i ORDER BY (a * h + b) % 2147483647, s) AS rk
+         FROM hs CROSS JOIN coef),
+sig AS (SELECT doc_id, i, s FROM perm WHERE rk = 1)"""
+
+
+_NEIGHBOURS = """ids AS (SELECT DISTINCT doc_id FROM articles),
+pairs AS (SELECT doc_id AS id1, LEAD(doc_id) OVER (ORDER BY doc_id) AS id2 FROM ids QUALIFY id2 IS NOT NULL)"""
+
+
+def _jaccard_sql(sh: str) -> str:
+    return f"""inter AS (SELECT p.id1, p.id2, COUNT(*) AS c FROM pairs p JOIN {sh} a ON a.doc_id = p.id1
+                    JOIN {sh} b ON b.doc_id = p.id2 AND a.s = b.s GROUP BY p.id1, p.id2),
+sizes AS (SELECT doc_id, COUNT(*) AS n FROM {sh} GROUP BY doc_id),
+jac AS (SELECT p.id1, p.id2, CASE WHEN COALESCE(s1.n, 0) + COALESCE(s2.n, 0) - COALESCE(i.c, 0) > 0 THEN
+              COALESCE(i.c, 0)::DOUBLE / (COALESCE(s1.n, 0) + COALESCE(s2.n, 0) - COALESCE(i.c, 0)) END AS jaccard
+        FROM pairs p LEFT JOIN inter i ON i.id1 = p.id1 AND i.id2 = p.id2
+        LEFT JOIN sizes s1 ON s1.doc_id = p.id1 LEFT JOIN sizes s2 ON s2.doc_id = p.id2)"""
+
+
+TOKENIZE_SQL = "WITH " + _TOKENS + "SELECT doc_id, pos, word FROM t"
+WORD_COUNT_SQL = "WITH " + _TOKENS + "SELECT word, COUNT(*)::BIGINT AS n FROM t GROUP BY word"
+MASK_STOP_WORDS_SQL = "WITH " + _TOKENS + f"SELECT doc_id, pos, CASE WHEN word IN {_STOP} THEN NULL ELSE word END AS word FROM t"
+REMOVE_STOP_WORDS_SQL = "WITH " + _TOKENS + f"SELECT doc_id, pos, word FROM t WHERE word NOT IN {_STOP}"
+
+SHINGLE_DOCUMENTS_SQL = f"WITH {_DOCS}, {_shingles_sql('sh2', K_VOCAB)} SELECT doc_id, s AS shingle FROM sh2"
+SHINGLE_VOCABULARY_SQL = (f"WITH {_DOCS}, {_shingles_sql('sh2', K_VOCAB)} "
+                          "SELECT s AS shingle, (DENSE_RANK() OVER (ORDER BY s) - 1)::BIGINT AS idx FROM (SELECT DISTINCT s FROM sh2)")
+ONE_HOT_ENCODE_SQL = (f"WITH {_DOCS}, {_shingles_sql('sh2', K_VOCAB)}, "
+                      "v AS (SELECT s, (DENSE_RANK() OVER (ORDER BY s) - 1)::BIGINT AS idx FROM (SELECT DISTINCT s FROM sh2)) "
+                      "SELECT doc_id, idx FROM sh2 JOIN v USING (s)")
+MINHASH_VECTORS_SQL = (f"WITH {_DOCS}, {_shingles_sql('sh2', K_VOCAB)}, "
+                       "v AS (SELECT s, (DENSE_RANK() OVER (ORDER BY s) - 1)::BIGINT AS idx FROM (SELECT DISTINCT s FROM sh2)), "
+                       "oh AS (SELECT doc_id, idx FROM sh2 JOIN v USING (s)), "
+                       f"""coef AS (SELECT i::INTEGER AS i,
+                1 + ('0x' || substr(md5('{SEED}:a:' || i), 1, 8))::BIGINT % 2147483646 AS a,
+                ('0x' || substr(md5('{SEED}:b:' || i), 1, 8))::BIGINT % 2147483647 AS b FROM range(10) r(i)) """
+                       "SELECT doc_id, i, MIN((a * (idx + 1) + b) % 2147483647)::BIGINT AS value FROM oh CROSS JOIN coef GROUP BY doc_id, i")
+MINHASH_SIGNATURES_SQL = (f"WITH {_DOCS}, {_shingles_sql('sh8', K_CORPUS)}, {_signature_sql()} "
+                          "SELECT doc_id, i, s AS shingle FROM sig")
+LSH_BANDS_SQL = (f"WITH {_DOCS}, {_shingles_sql('sh8', K_CORPUS)}, {_signature_sql()} "
+                 "SELECT doc_id, (i // 2)::INTEGER AS band, list(s ORDER BY i) AS band_key FROM sig GROUP BY doc_id, i // 2")
+_CANDIDATES = (f"{_DOCS}, {_shingles_sql('sh8', K_CORPUS)}, {_signature_sql()}, "
+               "bands AS (SELECT doc_id, i // 2 AS band, list(s ORDER BY i) AS band_key FROM sig GROUP BY doc_id, i // 2), "
+               "cand AS (SELECT DISTINCT a.doc_id AS id1, b.doc_id AS id2 FROM bands a JOIN bands b "
+               "ON a.band = b.band AND a.band_key = b.band_key AND a.doc_id < b.doc_id)")
+LSH_CANDIDATES_SQL = f"WITH {_CANDIDATES} SELECT id1, id2 FROM cand"
+SIMILARITY_JOIN_SQL = (f"WITH {_CANDIDATES}, pairs AS (SELECT * FROM cand), " + _jaccard_sql("sh8") +
+                       " SELECT id1, id2, 1 - jaccard AS jaccard_distance FROM jac WHERE 1 - jaccard < 0.2")
+JACCARD_EXACT_SQL = (f"WITH {_DOCS}, {_shingles_sql('sh8', K_CORPUS)}, {_NEIGHBOURS}, " + _jaccard_sql("sh8") +
+                     " SELECT id1, id2, jaccard FROM jac")
+JACCARD_FROM_SIGNATURES_SQL = (f"WITH {_DOCS}, {_shingles_sql('sh8', K_CORPUS)}, {_signature_sql()}, {_NEIGHBOURS}, "
+                               """pos AS (SELECT p.id1, p.id2, COUNT(*) FILTER (WHERE a.s = b.s)::DOUBLE / 20 AS est_positional
+                                          FROM pairs p JOIN sig a ON a.doc_id = p.id1 JOIN sig b ON b.doc_id = p.id2 AND a.i = b.i
+                                          GROUP BY p.id1, p.id2),
+                                  sets AS (SELECT DISTINCT doc_id, s FROM sig),
+                                  si AS (SELECT p.id1, p.id2, COUNT(*) AS c FROM pairs p JOIN sets a ON a.doc_id = p.id1
+                                         JOIN sets b ON b.doc_id = p.id2 AND a.s = b.s GROUP BY p.id1, p.id2),
+                                  sn AS (SELECT doc_id, COUNT(*) AS n FROM sets GROUP BY doc_id)
+                               SELECT p.id1, p.id2, pos.est_positional,
+                                      CASE WHEN pos.est_positional IS NOT NULL THEN
+                                        COALESCE(si.c, 0)::DOUBLE / (n1.n + n2.n - COALESCE(si.c, 0)) END AS est_set
+                               FROM pairs p LEFT JOIN pos ON pos.id1 = p.id1 AND pos.id2 = p.id2
+                               LEFT JOIN si ON si.id1 = p.id1 AND si.id2 = p.id2
+                               LEFT JOIN sn n1 ON n1.doc_id = p.id1 LEFT JOIN sn n2 ON n2.doc_id = p.id2""")
+
+
+def _report_sql(k: int) -> str:
+    return (f"WITH {_DOCS}, {_shingles_sql('shk', k)}, {_NEIGHBOURS}, " + _jaccard_sql("shk") + """
+SELECT j.id1, j.id2, j.jaccard, ROUND(100 * j.jaccard, 2) AS percent,
+       CASE WHEN j.jaccard IS NULL THEN NULL WHEN j.jaccard = 1 THEN '100% Similarity'
+            WHEN j.jaccard >= 0.8 THEN 'High Similarity' WHEN j.jaccard >= 0.6 THEN 'Moderate Similarity'
+            WHEN j.jaccard >= 0.4 THEN 'Low Similarity' WHEN j.jaccard >= 0.2 THEN 'Very Low Similarity'
+            ELSE 'No Similarity' END AS label,
+       CASE WHEN t1.text IS NULL OR t2.text IS NULL THEN 'missing input'
+            WHEN j.jaccard IS NOT NULL AND 1 - j.jaccard < 0.9 THEN 'matched' ELSE 'no match' END AS status
+FROM jac j LEFT JOIN d t1 ON t1.doc_id = j.id1 LEFT JOIN d t2 ON t2.doc_id = j.id2""")
+
+
+SIMILARITY_REPORT_SQL = _report_sql(K_CORPUS)
+DOCUMENT_PAIR_CHECK_SQL = _report_sql(3)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablestats.functions.names import col, cols
+from tablestats.functions.names import col, cols, quote
 
 
 def long_measures(df: DataFrame, by: str, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -45,13 +45,13 @@ def group_bounds(df: DataFrame, by: str, measures: Sequence[str], n_sd: float =
     ``sd`` is NULL with fewer than two values (``stddev_samp``); the bounds are then NULL.
     """
     long = long_measures(df, by, measures)
-    stats = long.groupBy(by, "measure").agg(
+    stats = long.groupBy(col(by), "measure").agg(
         F.count("value").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("sd"),
     )
     return stats.select(
-        by,
+        col(by),
         "measure",
         "n",
         "mean",
@@ -82,9 +82,9 @@ def group_outliers(df: DataFrame, by: str, measures: Sequence[str], n_sd: float
     bounds = group_bounds(df, by, measures, n_sd).select(by, "measure", "lower", "upper", "sd")
     originals = df.columns
     long = long_measures(df, by, measures, keep=[c for c in originals if c != by])
-    joined = long.join(bounds, on=[long[by].eqNullSafe(bounds[by]), long["measure"] == bounds["measure"]])
+    joined = long.join(bounds, on=[long[quote(by)].eqNullSafe(bounds[quote(by)]), long["measure"] == bounds["measure"]])
     hit = outside_band(F.col("value"), F.col("lower"), F.col("upper"), F.col("sd"))
-    return joined.filter(hit).select(*[long[c] for c in originals], long["measure"])
+    return joined.filter(hit).select(*[long[quote(c)] for c in originals], long["measure"])
 
 
 def pairwise_mean_diff(df: DataFrame, by: str, measures: Sequence[str]) -> DataFrame:
@@ -94,9 +94,9 @@ def pairwise_mean_diff(df: DataFrame, by: str, measures: Sequence[str]) -> DataF
     groups^2 / 2 rows per measure, independent of the row count.
     """
     long = long_measures(df.filter(col(by).isNotNull()), by, measures)
-    means = long.groupBy(by, "measure").agg(F.avg("value").alias("mean"))
-    a = means.select(F.col(by).alias("variety_a"), "measure", F.col("mean").alias("mean_a"))
-    b = means.select(F.col(by).alias("variety_b"), "measure", F.col("mean").alias("mean_b"))
+    means = long.groupBy(col(by), "measure").agg(F.avg("value").alias("mean"))
+    a = means.select(col(by).alias("variety_a"), "measure", F.col("mean").alias("mean_a"))
+    b = means.select(col(by).alias("variety_b"), "measure", F.col("mean").alias("mean_b"))
     pairs = a.join(b, "measure").filter(F.col("variety_a") < F.col("variety_b"))
     return pairs.select("measure", "variety_a", "variety_b", (F.col("mean_a") - F.col("mean_b")).alias("diff"))
 

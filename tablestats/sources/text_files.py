@@ -26,15 +26,21 @@ def scan_documents(spark: SparkSession, path: str) -> DataFrame:
     characters, trailing newlines and blank lines included, are kept.  An empty file gives
     the empty string.
     """
-    df = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(path)
-    )
-    return df.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.regexp_replace(F.coalesce("value", F.lit("")), "\\r\\n?", "\n").alias("text"),
-    )
+    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    text = F.coalesce(F.decode(F.col("content"), "UTF-8"), F.lit(""))
+    read = df.select(_plain_path(F.col("path")).alias("file_path"),
+                     F.regexp_replace(text, "\\r\\n?", "\n").alias("text"))
+    # File sources skip zero-length files; the folder listing (which the driver already holds
+    # to plan the scan) names them, and each becomes an empty text.
+    listed = spark.createDataFrame([(f,) for f in df.inputFiles()], "file_path string")
+    listed = listed.select(_plain_path(F.col("file_path")).alias("file_path"))
+    empty = listed.join(read.select("file_path"), "file_path", "left_anti").withColumn("text", F.lit(""))
+    return read.unionByName(empty)
+
+
+def _plain_path(p):
+    """A file URI with its scheme's slashes collapsed, so listings and readers compare equal."""
+    return F.regexp_replace(p, "^file:/+", "file:/")
 
 
 def relative_path(file_path, root: str):

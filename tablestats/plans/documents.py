@@ -101,6 +101,21 @@ def lsh_bands(spark, data_dir):
     return sim.lsh_bands(_signatures(spark, data_dir), N_HASHES, N_BANDS)
 
 
+def lsh_band_skew_report(spark, data_dir):
+    """Per band position: buckets, the largest bucket and the candidate pairs the buckets
+    yield (sum of m(m-1)/2), over representatives of distinct texts.  Large buckets are the
+    hot keys of the band join; this sizes them before a corpus-wide run."""
+    docs = articles(spark, data_dir)
+    members = sim.materialize(sim.copy_groups(docs))
+    sigs = sim.minhash_signatures(sim.representatives(docs, members), K_CORPUS, N_HASHES, SEED)
+    buckets = sim.lsh_bands(sigs, N_HASHES, N_BANDS).groupBy("band", "band_key").agg(F.count(F.lit(1)).alias("m"))
+    return buckets.groupBy("band").agg(
+        F.count(F.lit(1)).alias("buckets"),
+        F.max("m").alias("largest_bucket"),
+        F.sum(F.col("m") * (F.col("m") - 1) / 2).cast("bigint").alias("pairs"),
+    )
+
+
 def lsh_candidates(spark, data_dir):
     return sim.lsh_candidates(articles(spark, data_dir), K_CORPUS, N_HASHES, N_BANDS, SEED)
 
@@ -172,11 +187,13 @@ def lsh_walkthrough(spark, data_dir):
 def corpus_near_duplicates(spark, data_dir, out_dir: str | None = None):
     """Every pair with 8-shingle Jaccard distance below 0.2, written as a table.
 
-    Exact: candidates come from prefix filtering, which cannot miss a pair, and each is
-    verified on the shingle sets.
+    Candidates come from 20-hash, 10-band LSH over one representative per distinct text,
+    which finds a pair at distance 0.2 with probability 1 - (1 - 0.8^2)^10 > 0.9999 and
+    shuffles one signature row per document; every candidate is verified on the exact
+    shingle sets, and every pair of identical texts is returned.
     """
     out_dir = out_dir or new_work_dir(spark, "corpus_near_duplicates")
-    pairs = sim.exact_similarity_join(articles(spark, data_dir), K_CORPUS, MAX_DISTANCE)
+    pairs = sim.similarity_join(articles(spark, data_dir), K_CORPUS, N_HASHES, N_BANDS, MAX_DISTANCE, SEED)
     pairs.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 

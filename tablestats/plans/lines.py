@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablestats.functions.text import DEFAULT_STOP_WORDS
+from tablestats.functions.text import DEFAULT_STOP_WORDS, line_token_array
 from tablestats.operators import table, text
 from tablestats.sources.tables import read_table
 from tablestats.sources.workspace import new_work_dir
@@ -142,3 +142,19 @@ JOIN (SELECT file_name, COUNT(*)::BIGINT AS lines,
              MAX(line_no) AS max_line_no, COUNT(DISTINCT line_no)::BIGINT AS distinct_no
       FROM d GROUP BY file_name) b ON a.file_name = b.file_name
 """
+
+
+def word_count_by_day(spark, data_dir):
+    """Token counts per UTC calendar day of ``written_at`` over the distinct lines: the batch
+    answer that the daily streaming counts converge to when no line is later than the limit."""
+    src = lines(spark, data_dir, ("line_id", "line", "written_at"))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("written_at") / F.lit(86400000000)).cast("int"))
+    toks = src.select(day.alias("day"), F.explode(line_token_array("line")).alias("word"))
+    return toks.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+WORD_COUNT_BY_DAY_SQL = """
+WITH l AS (SELECT DISTINCT line_id, regexp_replace(line, '\\r$', '') AS line, CAST(written_at AT TIME ZONE 'UTC' AS DATE) AS day
+           FROM text_lines)
+SELECT day, word, COUNT(*)::BIGINT AS n FROM (SELECT day, UNNEST(string_split(line, ' ')) AS word FROM l) GROUP BY day, word
+"""

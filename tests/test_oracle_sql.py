@@ -12,6 +12,7 @@ CASES = [
     (lines.top_words, lines.TOP_WORDS_SQL),
     (lines.stop_word_share_by_file, lines.STOP_WORD_SHARE_BY_FILE_SQL),
     (lines.line_ingest_audit, lines.LINE_INGEST_AUDIT_SQL),
+    (lines.word_count_by_day, lines.WORD_COUNT_BY_DAY_SQL),
     (documents.tokenize, documents.TOKENIZE_SQL),
     (documents.word_count, documents.WORD_COUNT_SQL),
     (documents.mask_stop_words, documents.MASK_STOP_WORDS_SQL),

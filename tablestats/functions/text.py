@@ -56,6 +56,17 @@ def shingle_array(text, k: int) -> Column:
     return F.array_distinct(F.regexp_extract_all(col(text), F.lit(pattern), 1))
 
 
+def shingle_runs(text, k: int) -> Column:
+    """All runs of ``k`` code points of ``text``, repeats included (no de-duplication pass).
+
+    For set operations that de-duplicate anyway, such as ``array_intersect`` and
+    ``array_union``.
+    """
+    if k < 1:
+        raise ValueError("shingle length must be positive")
+    return F.regexp_extract_all(col(text), F.lit("(?s)(?=(.{%d}))." % k), 1)
+
+
 def code_point_length(text) -> Column:
     """Length in Unicode code points (Spark's ``length`` counts code points)."""
     return F.length(col(text))

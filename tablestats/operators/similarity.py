@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tablestats.functions.hashing import MERSENNE_PRIME, md5_prefix, minhash_coefficients
 from tablestats.functions.names import col
-from tablestats.functions.text import shingle_array
+from tablestats.functions.text import shingle_array, shingle_runs
 
 # Similarity-label cut points, from the two-document checker: label for J == 1, then the
 # lowest similarity of each band, from high to low.
@@ -147,8 +147,11 @@ def minhash_vectors(positions: DataFrame, n: int = 10, seed: int = 42) -> DataFr
 
 
 def shingle_set(text, k: int) -> Column:
-    """Shingles of ``text`` with NULL text taken as the empty set."""
-    return F.coalesce(shingle_array(text, k), F.array().cast("array<string>"))
+    """Shingles of ``text`` for set operations, NULL text taken as the empty set.
+
+    Repeats are left in: ``array_intersect`` and ``array_union`` de-duplicate themselves.
+    """
+    return F.coalesce(shingle_runs(text, k), F.array().cast("array<string>"))
 
 
 def jaccard_of_arrays(a: Column, b: Column) -> Column:
@@ -416,52 +419,30 @@ def lsh_tuning_report(pairs: DataFrame, docs: DataFrame, k: int = 8, n: int = 10
 # --------------------------------------------------------------------------- exact join
 
 
-# Shingles seen in at least this many sampled documents are "heavy": they go to the end of
-# every document's token order, so they rarely enter a prefix.
-HEAVY_MIN_DOCS = 3
-# Deterministic share of documents whose shingles estimate corpus frequencies.
-FREQUENCY_SAMPLE = 0.1
-# Largest heavy-shingle table that is broadcast; a larger one is joined by shuffle.
-HEAVY_BROADCAST_ROWS = 2_000_000
-
-
 def prefix_filter_reps(docs: DataFrame, k: int = 8, max_distance: float = 0.2,
                        doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
     """Exact near-duplicate links between representatives of distinct texts.
 
-    Prefix filtering (Chaudhuri et al. 2006; Bayardo et al. 2007): under any global total
-    order of shingles, if ``J(A, B) >= t`` then the first ``|A| - ceil(t |A|) + 1`` shingles of
-    A and the first ``|B| - ceil(t |B|) + 1`` of B share a shingle.  Candidates therefore come
-    from an equi-join on prefix shingles plus a size filter, and each is verified on the full
-    shingle sets, so no pair is missed.
+    Prefix filtering (Chaudhuri et al. 2006; Bayardo et al. 2007; distributed as in Vernica et
+    al. 2010): under a global total order of shingles, if ``J(A, B) >= t`` then the first
+    ``|A| - ceil(t |A|) + 1`` shingles of A and the first ``|B| - ceil(t |B|) + 1`` of B share a
+    shingle.  Candidates therefore come from an equi-join on prefix shingles plus a size
+    filter, and each is verified on the full shingle sets, so no pair is missed.
 
-    The order only decides how selective the prefixes are.  Frequent shingles belong at the
-    end, so they are estimated on a deterministic sample of the documents: shingles found in
-    at least ``HEAVY_MIN_DOCS`` sampled documents sort after all others, by that count; the
-    rest sort by a 64-bit hash; ties fall to the shingle itself.  The sample only shapes the
-    order; every document and shingle takes part in the join.  The heavy table is small and is
-    broadcast when its row count is within ``HEAVY_BROADCAST_ROWS``; documents stay
-    partitioned by doc_id, so ranking a document's shingles is a partition-local sort.
+    The order is corpus frequency, rarest first (ties by the shingle), which keeps prefixes to
+    rare shingles and the prefix join small.  Counting frequencies is one shuffle of the
+    shingles with map-side combining; a document's shingles are then ranked with a window
+    sort, and only the prefixes (about ``1 - t`` of all shingles) are shuffled for the join.
 
     Returns ``(members, rep_pairs)`` like :func:`near_duplicate_reps`.
     """
-    from tablestats.functions.hashing import keyed_fraction_test
-
     t = 1.0 - max_distance
     members = materialize(copy_groups(docs, doc_id, text))
     reps = representatives(docs, members, doc_id, text)
     sh = reps.select("doc_id", F.explode(shingle_array("text", k)).alias("shingle"))
-    sampled = reps.filter(keyed_fraction_test("doc_id", FREQUENCY_SAMPLE, "shingle-frequency"))
-    sample_sh = sampled.select("doc_id", F.explode(shingle_array("text", k)).alias("shingle"))
-    heavy = materialize(
-        sample_sh.groupBy("shingle").agg(F.count(F.lit(1)).alias("_f")).filter(F.col("_f") >= HEAVY_MIN_DOCS)
-    )
-    if heavy.count() <= HEAVY_BROADCAST_ROWS:
-        heavy = F.broadcast(heavy)
-    ranked = sh.join(heavy, "shingle", "left").select(
-        "doc_id", "shingle", F.coalesce("_f", F.lit(0)).alias("_f"), F.xxhash64("shingle").alias("_h")
-    )
-    in_doc = Window.partitionBy("doc_id").orderBy("_f", "_h", "shingle")
+    freq = sh.groupBy("shingle").agg(F.count(F.lit(1)).alias("_f"))
+    ranked = sh.join(freq, "shingle")
+    in_doc = Window.partitionBy("doc_id").orderBy("_f", "shingle")
     whole = in_doc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordered = ranked.select(
         "doc_id", "shingle", F.row_number().over(in_doc).alias("_r"), F.count(F.lit(1)).over(whole).alias("_n")

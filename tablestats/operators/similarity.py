@@ -84,7 +84,8 @@ def one_hot_encode(shingles: DataFrame, vocab: DataFrame) -> DataFrame:
 
 def minhash_signatures(docs: DataFrame, k: int = 8, n: int = 20, seed: int = 42,
                        doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, signature`` (array of n shingles) for documents with at least one shingle.
+    """``doc_id, signature, shingles`` for documents with at least one shingle: the n-entry
+    signature and the size of the document's shingle set.
 
     Entry i is the shingle with the least ``(a_i * h + b_i) mod p``, ``h = H(s) mod p``, ties
     to the smaller shingle.  Two passes over the documents, hash-partitioned by doc_id once:
@@ -111,19 +112,21 @@ def minhash_signatures(docs: DataFrame, k: int = 8, n: int = 20, seed: int = 42,
         return ex.withColumn("h", F.pmod(md5_prefix("s"), F.lit(p)))
 
     mins = hashed(d).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("shingles"),
         *[F.min(F.pmod(F.lit(a) * F.col("h") + F.lit(b), F.lit(p))).alias(f"v{i}") for i, (a, b) in enumerate(coefs)]
     )
     winners = mins.select(
         "doc_id",
+        "shingles",
         *[F.pmod(F.pmod(F.col(f"v{i}") - F.lit(b), F.lit(p)) * F.lit(inv), F.lit(p)).alias(f"w{i}")
           for i, ((_, b), inv) in enumerate(zip(coefs, inverses))],
     )
     wanted = F.array(*[F.col(f"w{i}") for i in range(n)])
     cand = hashed(d.join(winners, "doc_id")).filter(F.array_contains(wanted, F.col("h")))
-    picked = cand.groupBy("doc_id").agg(
+    picked = cand.groupBy("doc_id", "shingles").agg(
         *[F.min(F.when(F.col("h") == F.col(f"w{i}"), F.col("s"))).alias(f"e{i}") for i in range(n)]
     )
-    return picked.select("doc_id", F.array(*[F.col(f"e{i}") for i in range(n)]).alias("signature"))
+    return picked.select("doc_id", F.array(*[F.col(f"e{i}") for i in range(n)]).alias("signature"), "shingles")
 
 
 def minhash_vectors(positions: DataFrame, n: int = 10, seed: int = 42) -> DataFrame:
@@ -238,6 +241,18 @@ def band_matches(banded: DataFrame) -> DataFrame:
     return j.select(F.col("a.doc_id").alias("id1"), F.col("b.doc_id").alias("id2")).distinct()
 
 
+def size_filter(pairs: DataFrame, sigs: DataFrame, t: float) -> DataFrame:
+    """Drop pairs that cannot reach Jaccard ``t``: ``J <= min(|A|, |B|) / max(|A|, |B|)``.
+
+    Exact-safe pruning before verification, using the set sizes carried with the signatures.
+    """
+    s1 = sigs.select(F.col("doc_id").alias("id1"), F.col("shingles").alias("_n1"))
+    s2 = sigs.select(F.col("doc_id").alias("id2"), F.col("shingles").alias("_n2"))
+    j = pairs.join(s1, "id1").join(s2, "id2")
+    keep = F.least("_n1", "_n2") >= F.lit(t) * F.greatest("_n1", "_n2")
+    return j.filter(keep).select(*pairs.columns)
+
+
 def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, rep``: every document with the representative (smallest doc_id) of its text.
 
@@ -306,7 +321,7 @@ def near_duplicate_reps(docs: DataFrame, k: int = 8, n: int = 20, bands: int = 1
     members = materialize(copy_groups(docs, doc_id, text))
     rep_docs = representatives(docs, members, doc_id, text)
     sigs = materialize(minhash_signatures(rep_docs, k, n, seed))
-    cands = band_matches(lsh_bands(sigs, n, bands))
+    cands = size_filter(band_matches(lsh_bands(sigs, n, bands)), sigs, 1.0 - max_distance)
     scored = jaccard_exact(cands, rep_docs, k)
     close = scored.filter(F.lit(1.0) - F.col("jaccard") < F.lit(max_distance))
     rep_pairs = close.select(F.col("id1").alias("r1"), F.col("id2").alias("r2"),

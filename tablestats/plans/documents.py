@@ -203,11 +203,10 @@ def lsh_recall_check(spark, data_dir):
     docs = articles(spark, data_dir)
     wanted = sim.exact_similarity_join(docs, K_CORPUS, MAX_DISTANCE).select("id1", "id2")
     found = sim.lsh_candidates(docs, K_CORPUS, N_HASHES, N_BANDS, SEED)
-    hit = wanted.join(found, ["id1", "id2"], "left_semi")
-    w = wanted.agg(F.count(F.lit(1)).alias("wanted"))
-    f = hit.agg(F.count(F.lit(1)).alias("found"))
-    return w.crossJoin(f).select("wanted", "found",
-                                 F.try_divide(F.col("found").cast("double"), F.col("wanted").cast("double")).alias("recall"))
+    marked = wanted.join(found.withColumn("_found", F.lit(True)), ["id1", "id2"], "left")
+    counts = marked.agg(F.count(F.lit(1)).alias("wanted"), F.count_if(F.col("_found")).alias("found"))
+    return counts.select("wanted", "found",
+                         F.try_divide(F.col("found").cast("double"), F.col("wanted").cast("double")).alias("recall"))
 
 
 def _near_duplicate_components(spark, data_dir, docs):

@@ -86,15 +86,24 @@ def roster_session(spark, data_dir, show: bool = True):
         df.orderBy(F.col("Name").desc()).show(5, truncate=False)
     from tablestats.functions.hashing import keyed_fraction_test
 
-    pairs = df.groupBy("Name", "DOB").agg(F.count(F.lit(1)).alias("_c"))
-    pair_count = pairs.agg(F.count(F.lit(1)).alias("distinct_name_dob"))
-    main = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("reg_no").alias("students"),
-        F.count_if(F.col("Name") == F.lit(SESSION_NAME)).alias("named"),
-        F.count_if(keyed_fraction_test("reg_no", 0.5, 5)).alias("sampled"),
+    # Rows sharing a reg_no are identical copies, so every reg_no lies in exactly one
+    # (Name, DOB) group and all counts roll up through two small grouped aggregates.
+    per_student = df.groupBy("Name", "DOB", "reg_no").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("Name") == F.lit(SESSION_NAME)).alias("_named"),
+        F.count_if(keyed_fraction_test("reg_no", 0.5, 5)).alias("_sampled"),
+    )
+    per_pair = per_student.groupBy("Name", "DOB").agg(
+        F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_students"),
+        F.sum("_named").alias("_named"), F.sum("_sampled").alias("_sampled"),
+    )
+    return per_pair.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce(F.sum("_students"), F.lit(0)).cast("bigint").alias("students"),
+        F.count(F.lit(1)).alias("distinct_name_dob"),
+        F.coalesce(F.sum("_named"), F.lit(0)).cast("bigint").alias("named"),
+        F.coalesce(F.sum("_sampled"), F.lit(0)).cast("bigint").alias("sampled"),
     )
-    return main.crossJoin(pair_count).select("rows", "students", "distinct_name_dob", "named", "sampled")
 
 
 ROSTER_SESSION_SQL = """

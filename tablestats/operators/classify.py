@@ -33,8 +33,8 @@ def _features(numeric: Sequence[str], categorical: Sequence[str]):
         stages.append(Imputer(inputCols=casted, outputCols=imputed, strategy="median"))
     idx = [f"_idx_{i}" for i in range(len(categorical))]
     ohe = [f"_ohe_{i}" for i in range(len(categorical))]
-    for c, i in zip(categorical, idx):
-        stages.append(StringIndexer(inputCol=f"_cat_{categorical.index(c)}", outputCol=i, handleInvalid="keep"))
+    for i, out in enumerate(idx):
+        stages.append(StringIndexer(inputCol=f"_cat_{i}", outputCol=out, handleInvalid="keep"))
     if categorical:
         stages.append(OneHotEncoder(inputCols=idx, outputCols=ohe, handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=imputed + ohe, outputCol="features", handleInvalid="keep"))
@@ -82,12 +82,8 @@ def train_multiclass(train: DataFrame, label: str, numeric: Sequence[str], model
 
 def score_multiclass(model: PipelineModel, df: DataFrame, key: str, label: str, numeric: Sequence[str]) -> DataFrame:
     """``key, predicted`` for every row of ``df``."""
+    # Scoring needs no label: drop the fitted label indexer (it would skip rows with unseen or
+    # missing labels) and keep features, forest and the index-to-label mapping.
     data = _prepared(df, numeric, [])
-    if label not in df.columns:
-        data = data.withColumn(label, F.lit(None).cast("string"))
-    # The label indexer skips unseen labels; score with the label column blanked so every
-    # row is kept.
-    data = data.withColumn(label, F.lit(None).cast("string"))
-    stages = model.stages
-    no_indexer = PipelineModel([s for s in stages if not (hasattr(s, "labels") and s.getOutputCol() == "_label")])
-    return no_indexer.transform(data).select(col(key), F.col("predicted_label").alias("predicted"))
+    stages = [s for s in model.stages if not (hasattr(s, "labels") and s.getOutputCol() == "_label")]
+    return PipelineModel(stages).transform(data).select(col(key), F.col("predicted_label").alias("predicted"))

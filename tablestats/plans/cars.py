@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tablestats.operators import table
 from tablestats.sources.tables import read_table, table_from_rows

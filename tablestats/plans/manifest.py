@@ -7,7 +7,6 @@ same inputs produces the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from tablestats.operators import table
 from tablestats.operators.changes import apply_changes, latest_changes

@@ -2,7 +2,6 @@
 accuracy."""
 
 import math
-import os
 
 import duckdb
 import pytest

@@ -56,6 +56,7 @@ CASES = [
     (flowers.group_outliers, flowers.GROUP_OUTLIERS_SQL),
     (flowers.pairwise_mean_diff, flowers.PAIRWISE_MEAN_DIFF_SQL),
     (flowers.flower_variety_report, flowers.FLOWER_VARIETY_REPORT_SQL),
+    (cars.rename_columns, cars.RENAME_COLUMNS_SQL),
     (cars.weighted_score, cars.WEIGHTED_SCORE_SQL),
     (cars.car_score_top, cars.CAR_SCORE_TOP_SQL),
     (cars.filter_sql, cars.FILTER_SQL_SQL),

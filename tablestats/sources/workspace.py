@@ -17,15 +17,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, registering a fresh local one only if none is set."""
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if not root:
+    if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if not current:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablestats-"))
         current = sc.getCheckpointDir()
-        if current:
-            return current
-        root = tempfile.mkdtemp(prefix="tablestats-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return current.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:

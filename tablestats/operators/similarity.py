@@ -278,19 +278,51 @@ def representatives(docs: DataFrame, members: DataFrame, doc_id: str = "doc_id",
     return d.join(reps, "doc_id", "left_semi")
 
 
+# Largest number of copies of one text that meet in a single join key.  Bigger copy groups
+# are cut into slices of about this size.
+COPIES_PER_SLICE = 2000
+
+
+def _slices(copies) -> Column:
+    return F.greatest(F.ceil(copies / F.lit(COPIES_PER_SLICE)), F.lit(1)).cast("int")
+
+
 def pairs_within_groups(members: DataFrame) -> DataFrame:
-    """All pairs ``id1 < id2`` of documents sharing a representative (exact copies)."""
-    m = members.filter(F.col("copies") > 1)
-    a = m.select(F.col("doc_id").alias("id1"), "rep")
-    b = m.select(F.col("doc_id").alias("id2"), "rep")
-    return a.join(b, "rep").filter(F.col("id1") < F.col("id2")).select("id1", "id2")
+    """All pairs ``id1 < id2`` of documents sharing a representative (exact copies).
+
+    A group of m copies yields m(m-1)/2 pairs, which the output needs.  To keep any join key
+    small, a group is cut into ``S = ceil(m / COPIES_PER_SLICE)`` slices by a hash of the doc
+    id; the left side joins on (group, own slice, every slice) and the right side on
+    (group, every slice, own slice), so each pair meets in exactly one of the S x S cells and
+    no cell holds more than about ``COPIES_PER_SLICE`` rows per side.  Groups below the slice
+    size use a single cell, which is a plain equi-join.
+    """
+    m = members.filter(F.col("copies") > 1).select("doc_id", "rep", _slices(F.col("copies")).alias("_s"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("_s")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
+    left = m.select(F.col("doc_id").alias("id1"), "rep", own.alias("_a"), every.alias("_b"))
+    right = m.select(F.col("doc_id").alias("id2"), "rep", every.alias("_a"), own.alias("_b"))
+    return left.join(right, ["rep", "_a", "_b"]).filter(F.col("id1") < F.col("id2")).select("id1", "id2")
 
 
 def expand_rep_pairs(rep_pairs: DataFrame, members: DataFrame, extra=()) -> DataFrame:
-    """Turn pairs of representatives into pairs of all their copies, ``id1 < id2``."""
-    m1 = members.select(F.col("rep").alias("r1"), F.col("doc_id").alias("x"))
-    m2 = members.select(F.col("rep").alias("r2"), F.col("doc_id").alias("y"))
-    j = rep_pairs.join(m1, "r1").join(m2, "r2")
+    """Turn pairs of representatives ``r1, r2`` into pairs of all their copies, ``id1 < id2``.
+
+    A representative with many copies is cut into slices (see :func:`pairs_within_groups`):
+    its copies keep one slice each and the representative pairs are repeated once per slice,
+    so the copies of one large group spread over several join keys.
+    """
+    sizes = members.select("rep", _slices(F.col("copies")).alias("_s")).distinct()
+    own = F.pmod(F.xxhash64("doc_id"), _slices(F.col("copies"))).cast("int")
+    m = members.select("rep", "doc_id", own.alias("_slice"))
+
+    def attach(pairs: DataFrame, key: str, name: str) -> DataFrame:
+        spread = pairs.join(sizes.withColumnRenamed("rep", key), key).select(
+            "*", F.explode(F.sequence(F.lit(0), F.col("_s") - 1)).alias("_slice")).drop("_s")
+        side = m.withColumnsRenamed({"rep": key, "doc_id": name})
+        return spread.join(side, [key, "_slice"]).drop("_slice")
+
+    j = attach(attach(rep_pairs, "r1", "x"), "r2", "y")
     return j.select(
         F.least("x", "y").alias("id1"), F.greatest("x", "y").alias("id2"), *[F.col(c) for c in extra]
     )

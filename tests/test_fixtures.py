@@ -237,3 +237,18 @@ def test_change_feed_merge(spark):
     ch = latest_changes(upd, "k", ["t", "update_id"], ["v"])
     got = {r["k"]: (r["name"], r["v"]) for r in apply_changes(base, ch, "k", ["t", "update_id"], ["v"], ["k", "name", "v"]).collect()}
     assert got == {2: (None, 21), 3: ("c", 35), 4: (None, 40)}
+
+
+def test_large_copy_groups_are_sliced_and_paired_once(spark, monkeypatch):
+    import itertools
+
+    monkeypatch.setattr(sim, "COPIES_PER_SLICE", 7)
+    rows = [(i, 1, 50) for i in range(1, 51)] + [(100, 100, 3), (101, 100, 3), (102, 100, 3), (200, 200, 1)]
+    members = spark.createDataFrame(rows, "doc_id bigint, rep bigint, copies bigint")
+    got = sorted(tuple(r) for r in sim.pairs_within_groups(members).collect())
+    want = sorted(list(itertools.combinations(range(1, 51), 2)) + [(100, 101), (100, 102), (101, 102)])
+    assert got == want
+    reps = spark.createDataFrame([(1, 100, 0.1), (100, 200, 0.05)], "r1 bigint, r2 bigint, jaccard_distance double")
+    got = sorted(tuple(r) for r in sim.expand_rep_pairs(reps, members, extra=["jaccard_distance"]).collect())
+    want = sorted([(x, y, 0.1) for x in range(1, 51) for y in (100, 101, 102)] + [(x, 200, 0.05) for x in (100, 101, 102)])
+    assert got == want

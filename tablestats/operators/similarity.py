@@ -230,15 +230,16 @@ def lsh_bands(sigs: DataFrame, n: int = 20, bands: int = 10) -> DataFrame:
 def band_matches(banded: DataFrame) -> DataFrame:
     """Distinct pairs ``id1 < id2`` equal on some whole band at the same position.
 
-    A self equi-join on (band, band_key).  Each band key is hashed to 64 bits first so the
-    shuffle carries a fixed-width key; equality is then re-checked on the keys themselves.
+    A self equi-join on (band, band key).  Each band key is hashed to 64 bits so the shuffle
+    carries a fixed-width key, and equality is re-checked on the keys themselves.  A bucket
+    shared by many documents yields all their pairs; bucket sizes are counted first and large
+    buckets are cut into hash slices over a grid of join keys (:func:`grid_pairs`).
     """
     keyed = banded.select("doc_id", "band", "band_key", F.xxhash64("band_key").alias("_bk"))
-    a, b = keyed.alias("a"), keyed.alias("b")
-    j = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a._bk") == F.col("b._bk"))).filter(
-        (F.col("a.doc_id") < F.col("b.doc_id")) & (F.col("a.band_key") == F.col("b.band_key"))
-    )
-    return j.select(F.col("a.doc_id").alias("id1"), F.col("b.doc_id").alias("id2")).distinct()
+    sizes = keyed.groupBy("band", "_bk").agg(F.count(F.lit(1)).alias("_m"))
+    sized = keyed.join(sizes, ["band", "_bk"])
+    j = grid_pairs(sized, ["band", "_bk"], "_m", carry=["band_key"])
+    return j.filter(F.col("l_band_key") == F.col("r_band_key")).select("id1", "id2").distinct()
 
 
 def size_filter(pairs: DataFrame, sigs: DataFrame, t: float) -> DataFrame:
@@ -287,22 +288,34 @@ def _slices(copies) -> Column:
     return F.greatest(F.ceil(copies / F.lit(COPIES_PER_SLICE)), F.lit(1)).cast("int")
 
 
+def grid_pairs(rows: DataFrame, keys, size: str, carry=()) -> DataFrame:
+    """Pairs ``id1 < id2`` of ``doc_id`` values sharing ``keys``, without hot join keys.
+
+    ``size`` holds the group's row count m.  A group is cut into ``S = ceil(m / COPIES_PER_SLICE)``
+    slices by a hash of the doc id; the left side joins on (keys, own slice, every slice) and
+    the right side on (keys, every slice, own slice), so each pair meets in exactly one of the
+    S x S cells and no cell holds more than about ``COPIES_PER_SLICE`` rows per side.  Small
+    groups use a single cell, which is a plain equi-join.  Columns in ``carry`` come back as
+    ``l_<name>`` and ``r_<name>``.
+    """
+    s = _slices(F.col(size))
+    own = F.pmod(F.xxhash64("doc_id"), s).cast("int")
+    every = F.explode(F.sequence(F.lit(0), s - 1))
+    left = rows.select(F.col("doc_id").alias("id1"), *keys, *[F.col(c).alias(f"l_{c}") for c in carry],
+                       own.alias("_a"), every.alias("_b"))
+    right = rows.select(F.col("doc_id").alias("id2"), *keys, *[F.col(c).alias(f"r_{c}") for c in carry],
+                        every.alias("_a"), own.alias("_b"))
+    return left.join(right, [*keys, "_a", "_b"]).filter(F.col("id1") < F.col("id2"))
+
+
 def pairs_within_groups(members: DataFrame) -> DataFrame:
     """All pairs ``id1 < id2`` of documents sharing a representative (exact copies).
 
-    A group of m copies yields m(m-1)/2 pairs, which the output needs.  To keep any join key
-    small, a group is cut into ``S = ceil(m / COPIES_PER_SLICE)`` slices by a hash of the doc
-    id; the left side joins on (group, own slice, every slice) and the right side on
-    (group, every slice, own slice), so each pair meets in exactly one of the S x S cells and
-    no cell holds more than about ``COPIES_PER_SLICE`` rows per side.  Groups below the slice
-    size use a single cell, which is a plain equi-join.
+    A group of m copies yields m(m-1)/2 pairs, which the output needs; :func:`grid_pairs` keeps
+    every join key small however large the group.
     """
-    m = members.filter(F.col("copies") > 1).select("doc_id", "rep", _slices(F.col("copies")).alias("_s"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("_s")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("_s") - 1))
-    left = m.select(F.col("doc_id").alias("id1"), "rep", own.alias("_a"), every.alias("_b"))
-    right = m.select(F.col("doc_id").alias("id2"), "rep", every.alias("_a"), own.alias("_b"))
-    return left.join(right, ["rep", "_a", "_b"]).filter(F.col("id1") < F.col("id2")).select("id1", "id2")
+    m = members.filter(F.col("copies") > 1).select("doc_id", "rep", "copies")
+    return grid_pairs(m, ["rep"], "copies").select("id1", "id2")
 
 
 def expand_rep_pairs(rep_pairs: DataFrame, members: DataFrame, extra=()) -> DataFrame:

@@ -252,3 +252,14 @@ def test_large_copy_groups_are_sliced_and_paired_once(spark, monkeypatch):
     got = sorted(tuple(r) for r in sim.expand_rep_pairs(reps, members, extra=["jaccard_distance"]).collect())
     want = sorted([(x, y, 0.1) for x in range(1, 51) for y in (100, 101, 102)] + [(x, 200, 0.05) for x in (100, 101, 102)])
     assert got == want
+
+
+def test_hot_band_buckets_are_sliced_and_paired_once(spark, monkeypatch):
+    import itertools
+
+    monkeypatch.setattr(sim, "COPIES_PER_SLICE", 4)
+    # 30 signatures share their first band; ids 100 and 101 share only the second band.
+    rows = [(i, ["a", "b", f"x{i}", f"y{i}"]) for i in range(30)] + [(100, ["p", "q", "s", "t"]), (101, ["r", "q", "s", "t"])]
+    sigs = spark.createDataFrame(rows, "doc_id bigint, signature array<string>")
+    got = sorted(tuple(r) for r in sim.band_matches(sim.lsh_bands(sigs, 4, 2)).collect())
+    assert got == sorted(list(itertools.combinations(range(30), 2)) + [(100, 101)])

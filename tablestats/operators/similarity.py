@@ -509,12 +509,13 @@ def prefix_filter_reps(docs: DataFrame, k: int = 8, max_distance: float = 0.2,
     )
     plen = F.col("_n") - F.ceil(F.lit(t) * F.col("_n")).cast("bigint") + 1
     prefixes = materialize(ordered.filter(F.col("_r") <= plen).select("doc_id", "_n", "shingle"))
-    a = prefixes.select(F.col("doc_id").alias("id1"), F.col("_n").alias("n1"), "shingle")
-    b = prefixes.select(F.col("doc_id").alias("id2"), F.col("_n").alias("n2"), "shingle")
+    # Prefix shingles shared by many documents are sliced like any other hot group.
+    shared = prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("_m"))
+    sized = prefixes.join(shared.filter(F.col("_m") > 1), "shingle")
+    joined = grid_pairs(sized, ["shingle"], "_m", carry=["_n"])
     # Size filter: J >= t needs t * |larger| <= |smaller|.
-    cands = a.join(b, "shingle").filter(
-        (F.col("id1") < F.col("id2"))
-        & (F.least("n1", "n2") >= F.lit(t) * F.greatest("n1", "n2"))
+    cands = joined.filter(
+        F.least("l__n", "r__n") >= F.lit(t) * F.greatest("l__n", "r__n")
     ).select("id1", "id2").distinct()
     scored = jaccard_exact(cands, reps, k)
     close = scored.filter(F.lit(1.0) - F.col("jaccard") < F.lit(max_distance))

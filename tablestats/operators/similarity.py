@@ -505,14 +505,13 @@ def prefix_filter_reps(docs: DataFrame, k: int = 8, max_distance: float = 0.2,
     in_doc = Window.partitionBy("doc_id").orderBy("_f", "shingle")
     whole = in_doc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ordered = ranked.select(
-        "doc_id", "shingle", F.row_number().over(in_doc).alias("_r"), F.count(F.lit(1)).over(whole).alias("_n")
+        "doc_id", "shingle", "_f", F.row_number().over(in_doc).alias("_r"), F.count(F.lit(1)).over(whole).alias("_n")
     )
     plen = F.col("_n") - F.ceil(F.lit(t) * F.col("_n")).cast("bigint") + 1
-    prefixes = materialize(ordered.filter(F.col("_r") <= plen).select("doc_id", "_n", "shingle"))
-    # Prefix shingles shared by many documents are sliced like any other hot group.
-    shared = prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("_m"))
-    sized = prefixes.join(shared.filter(F.col("_m") > 1), "shingle")
-    joined = grid_pairs(sized, ["shingle"], "_m", carry=["_n"])
+    prefixes = materialize(ordered.filter(F.col("_r") <= plen).select("doc_id", "_n", "shingle", "_f"))
+    # A shingle's corpus frequency bounds how many prefixes share it, so it sizes the slices
+    # of hot prefix buckets without another count; shingles of one document never pair.
+    joined = grid_pairs(prefixes.filter(F.col("_f") > 1), ["shingle"], "_f", carry=["_n"])
     # Size filter: J >= t needs t * |larger| <= |smaller|.
     cands = joined.filter(
         F.least("l__n", "r__n") >= F.lit(t) * F.greatest("l__n", "r__n")

@@ -9,7 +9,10 @@ Design for large corpora:
 * Exact copies are collapsed first: documents are keyed by SHA-256 of their text and only
   one representative per distinct text is hashed and banded.  A group of m copies then
   costs one signature and one set of band rows instead of m, and its m(m-1)/2 output pairs
-  are produced once, by an equi-join whose skew adaptive execution splits.
+  are produced once.
+* Every "all pairs in a bucket" step (copy groups, band buckets, prefix-shingle buckets)
+  goes through :func:`grid_pairs`, which cuts large buckets into hash slices so that no join
+  key holds more than ``COPIES_PER_SLICE`` rows per side.
 * The band join carries only ids.  Exact Jaccard is computed after joining the *text* of
   the candidate pairs back and shingling again, which is cheaper than shuffling shingle
   arrays and never lets a hash collision change a reported distance.

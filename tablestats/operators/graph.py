@@ -1,10 +1,11 @@
 """Connected components of an undirected edge table, by iterated minimum-label propagation.
 
-Each round joins the edges with the current labels (one shuffle on the vertex), takes the
-smallest label seen by every vertex, and then jumps each label to its own label (pointer
-doubling), which roughly halves the remaining distance per round.  Every round's labels are
-written with a reliable checkpoint so lineage stays short and a lost executor only recomputes
-one round.  Only a scalar (the number of changed labels) reaches the driver per round.
+Each round gives every vertex the smallest label among its own and its neighbours', and then
+follows each label to that vertex's own label (pointer doubling), which roughly halves the
+remaining distance.  A neighbour's label is combined per task before the shuffle, and adaptive
+execution splits the join partition of a vertex with very many edges.  Every round's labels are
+written as a table, so lineage stays short and a lost executor only recomputes one round.  Only
+the number of changed labels reaches the driver.
 """
 
 from __future__ import annotations
@@ -12,30 +13,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablestats.sources.workspace import checkpoint_root
+from tablestats.sources.workspace import saved_table
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
-    """``vertex, component`` for every vertex of ``edges``; component = smallest vertex id."""
-    checkpoint_root(edges.sparkSession)
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``vertex, component`` for every vertex of ``edges``; component = smallest vertex id.
+
+    Rounds go on until no label changes, which happens because labels only ever get smaller.
+    """
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).filter(F.col("a") != F.col("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "v")
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
+    both = saved_table(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
+    labels = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("v"), F.least("a", "m").alias("label"))
+    labels = saved_table(labels, "labels")
+    changed = labels.limit(1).count()
+    while changed:
         seen = both.join(labels.withColumnRenamed("v", "b"), "b").groupBy("a").agg(F.min("label").alias("m"))
-        step = labels.join(seen.withColumnRenamed("a", "v"), "v", "left").select(
-            "v", F.least("label", F.coalesce("m", "label")).alias("label")
-        )
-        jumped = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.v"), "left").select(
-            F.col("s.v").alias("v"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label"))).alias("label")
-        )
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old")).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+        step = saved_table(labels.join(seen.withColumnRenamed("a", "v"), "v").select(
+            "v", F.col("label").alias("old"), F.least("label", "m").alias("label")), "labels")
+        targets = step.select(F.col("v").alias("label"), F.col("label").alias("next"))
+        jumped = saved_table(step.join(targets, "label").select("v", "old", F.least("label", "next").alias("label")), "labels")
+        changed = jumped.filter("label <> old").count()
+        labels = jumped.select("v", "label")
     return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))

@@ -134,6 +134,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     quota = np.array([min(MOST_REPEATS * b, round(targets[s] * b / max(1, sizes[s]))) for s, b in zip(names, blocks)], np.int64)
     known = spark.createDataFrame([(i, s, sizes[s], targets[s]) for i, s in enumerate(names)],
                                   f"source_no int, source {docs.schema[source].dataType.simpleString()}, source_size bigint, target double")
+    known = F.broadcast(known)  # a row a source, which the driver holds already
     told = sized.join(known, sized["source"].eqNullSafe(known["source"])).drop(known["source"])
     everyone = told.select(F.lit(None).cast("bigint").alias("shard"), "source", F.lit(None).cast("bigint").alias("block"),
                            F.lit(None).cast("bigint").alias("draw"), "key", "size", "source_size", "target",
@@ -141,14 +142,16 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     if not quota.sum():
         return everyone
     shards = -(-int(quota.sum()) // shard_blocks)
-    draws = saved_table(spark.range(0, shards, 1, min(shards, 1000)).mapInPandas(
+    tasks = min(shards, 10_000)
+    draws = saved_table(spark.range(0, shards, 1, tasks).mapInPandas(
         _draws(quota, shard_blocks, seed), "shard bigint, source_no int, drawn bigint"), "draws")
     drawn = np.zeros(len(names), np.int64)
     for r in draws.groupBy("source_no").agg(F.sum("drawn").alias("n")).collect():
         drawn[r.source_no] = r.n
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     numbered = draws.withColumn("before", F.coalesce(F.sum("drawn").over(earlier), F.lit(0)))
-    slots = numbered.repartition("shard").mapInPandas(_slots(drawn, quota, blocks, seed), "shard bigint, source_no int, block bigint, draw bigint")
+    slots = numbered.repartition(tasks, "shard").mapInPandas(_slots(drawn, quota, blocks, seed), "shard bigint, source_no int, block bigint, draw bigint")
+    slots = saved_table(slots, "slots")  # the planner would take them for as few as the draws and broadcast them
 
     placed = with_offset(told.filter("size > 0"), ["source_no"], ["key", "size"], F.col("size"), "start")
     width = F.lit(block_words)

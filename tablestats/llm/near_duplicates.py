@@ -13,10 +13,11 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablestats.llm.embeddings import local_roots
 from tablestats.llm.rows import hinted, pack, unpack
 from tablestats.operators.graph import connected_components
 from tablestats.sources.workspace import saved_table
@@ -25,8 +26,8 @@ SHINGLE_WORDS = 5
 #: Similarity from which documents are near duplicates, as a fraction: 4/5.
 LIKE, OF = 4, 5
 BANDS, BAND_ROWS = 20, 4
-#: Members of a bucket that all others are compared with first.
-HUBS = 8
+#: Most texts on either side of one comparison task.
+TILE = 1024
 _ODD, _OTHER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 _SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
@@ -137,30 +138,63 @@ def _shingle_set(texts: pd.Series) -> pd.Series:
     return pd.Series([shingles(t).tobytes() for t in texts], dtype=object)
 
 
-@F.pandas_udf(T.BooleanType())
-def _alike(a: pd.Series, b: pd.Series) -> pd.Series:
-    out = []
-    for x, y in zip(a, b):
-        x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        least, most = sorted((len(x), len(y)))
-        enough = OF * least >= LIKE * most  # else their sizes alone rule it out
-        if enough:
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            enough = OF * both >= LIKE * (least + most - both)
-        out.append(enough)
-    return pd.Series(out, dtype=bool)
+def alike(left: list[np.ndarray], right: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of all pairs of sets with a similarity of 4/5 or more, from a left and a right list.
 
-
-def linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those ``a, b`` of ``pairs`` whose texts, in ``id, text``, have a similarity of 4/5 or more.
-
-    Only texts that are in a pair are cut into shingles, once each.
+    With one list, its sets are paired with each other.  The sizes of all intersections are one
+    matrix product, over those elements that more than one set has.
+    """
+    sets, n = left + (right or []), len(left)
+    sizes = np.array([len(x) for x in sets])
+    values, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), count[column] > 1
+    row, column = row[shared], (np.cumsum(count > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    first, second = slice(0, n), slice(0, n) if right is None else slice(n, None)
+    both = np.zeros((n, len(sets[second])), np.float32)
+    width = max(256, (1 << 22) // len(sets))
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        part = slice(*np.searchsorted(column, [low, low + width]))
+        has = np.zeros((len(sets), width), np.float32)
+        has[row[part], column[part] - low] = 1
+        both += has[first] @ has[second].T
+    i, j = np.nonzero(OF * both >= LIKE * (sizes[first][:, None] + sizes[second][None, :] - both))
+    return (i[i < j], j[i < j]) if right is None else (i, j + n)
+
+
+def _compare(group: pd.DataFrame) -> pd.DataFrame:
+    """For ``applyInPandas``: link each text of a task with the first that links connect it to."""
+    ids, roots = [], []
+    for _, texts in group.sort_values(["part", "slice"]).groupby("part", sort=False):
+        sets = [np.frombuffer(x, np.uint64) for x in texts["set"]]
+        n = int((texts["slice"] == texts["i"]).sum())
+        crossed = texts["i"].iloc[0] != texts["j"].iloc[0]
+        a, b = alike(sets[:n], sets[n:]) if crossed and 0 < n < len(sets) else alike(sets) if not crossed else (np.zeros(0, int),) * 2
+        root, own = local_roots(len(sets), a, b), texts["id"].to_numpy()
+        moved = root != np.arange(len(sets))
+        ids.append(own[moved])
+        roots.append(own[root[moved]])
+    return pd.DataFrame({"id": np.concatenate(ids), "root": np.concatenate(roots)})
+
+
+def links_within(parts: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id, root``: links that connect all near duplicates within the parts of ``id, part``.
+
+    ``texts`` has ``id, text``.  A large part is cut into slices, and each two slices are one task;
+    small parts share tasks.  A task returns at most one link a text.
     """
-    pairs = saved_table(pairs.distinct(), "pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = saved_table(texts.join(hinted(ids), "id", "left_semi").select("id", _shingle_set("text").alias("set")), "shingles")
-    both = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
-    return saved_table(both.filter(_alike("set_a", "set_b")).select("a", "b"), "links")
+    sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
+    known = saved_table(parts.join(sizes, "part"), "parts")
+    tasks = 1 + known.count() // TILE
+    sets = texts.join(hinted(known.select("id")), "id", "left_semi").select("id", _shingle_set("text").alias("set"))
+    slices = F.ceil(F.col("n") / TILE).cast("int")
+    cut = known.withColumn("slice", F.pmod(F.xxhash64("id"), slices).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+    dealt = cut.select("id", "part", "slice", F.least("slice", "other").alias("i"), F.greatest("slice", "other").alias("j"),
+                       F.when(F.col("n") > TILE, F.col("part")).otherwise(F.pmod(F.xxhash64("part"), F.lit(tasks))).alias("task"), (F.col("n") > TILE).alias("large"))
+    kind = parts.schema["id"].dataType.simpleString()
+    full = dealt.join(sets.dropDuplicates(["id"]), "id")
+    return saved_table(full.groupBy("large", "task", "i", "j").applyInPandas(_compare, f"id {kind}, root {kind}"), "links")
 
 
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -172,31 +206,17 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     NULL text is in a class of its own.  Keys should be unique: texts that share a key count as
     linked.
 
-    Equal texts are compared once.  In every bucket, all members are compared with the first
-    ``HUBS`` in a fixed random order, which settles small buckets completely and joins nearly all of
-    a large one.  After that, only members of different classes are compared with each other.
+    Equal texts are compared once.  Texts that share a bucket, directly or through others, form a
+    part, and inside each part all texts are compared exactly.
     """
     rows = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")).filter("id is not null")
     signed = saved_table(rows.select("id", F.coalesce(F.md5("text"), F.concat(F.lit("id "), F.col("id").cast("string"))).alias("same"), _bands("text").alias("bands")), "signatures")
     first = saved_table(signed.groupBy("same").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("first")), "texts")
     placed = first.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = saved_table(placed.join(shared, "bucket").withColumn("place", F.xxhash64("id")), "buckets")
-    no = F.row_number().over(Window.partitionBy("bucket").orderBy("place", "id"))
-    hubs = members.select("bucket", F.col("id").alias("hub"), "place", no.alias("no")).filter(F.col("no") <= HUBS).select("bucket", "hub")
-    pair = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    links = linked_pairs(members.join(hubs, "bucket").filter("id <> hub").select(*pair("id", "hub")), rows)
-    classes = connected_components(links, "a", "b")
-
-    known = members.filter(F.col("n") > HUBS + 1).join(classes.withColumnRenamed("vertex", "id"), "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("class"))
-    mixed_buckets = known.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high").select("bucket")
-    rest = saved_table(known.join(mixed_buckets, "bucket"), "unsettled")
-    other = rest.toDF("bucket", "id2", "class2")
-    open_pairs = rest.join(other, "bucket").filter("class < class2").select(*pair("id", "id2"))
-    more = linked_pairs(open_pairs, rows)
-    if more.limit(1).count():
-        classes = connected_components(links.unionByName(more), "a", "b")
+    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("hub")).filter("n > 1")
+    parts = connected_components(placed.join(shared, "bucket").select("id", "hub"), "id", "hub")
+    links = links_within(parts.select(F.col("vertex").alias("id"), F.col("component").alias("part")), rows)
+    classes = connected_components(links, "id", "root")
 
     named = signed.select("id", "same").join(first.select("same", "first"), "same").join(classes.withColumnRenamed("vertex", "first"), "first", "left")
     named = named.select("id", F.coalesce("component", "first").alias("class_id"))

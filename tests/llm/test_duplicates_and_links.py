@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from tablestats.llm import near_duplicates
 from tablestats.llm.embeddings import embedding_links
 from tablestats.llm.near_duplicates import dart_minhash, drop_near_duplicates, near_duplicate_classes, shingles
 
@@ -48,8 +49,9 @@ def variants(seed):
     return texts + texts[:7] + ["", "", " ", None, None]
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_classes_equal_brute_force(spark, seed):
+@pytest.mark.parametrize("seed, tile", [(1, 1024), (2, 3)])
+def test_classes_equal_brute_force(spark, monkeypatch, seed, tile):
+    monkeypatch.setattr(near_duplicates, "TILE", tile)
     texts = variants(seed)
     random.Random(seed).shuffle(texts)
     sets = [None if t is None else set(zip(*[t.split()[i:] for i in range(5)])) or {tuple(t.split())} for t in texts]

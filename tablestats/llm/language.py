@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablestats.llm.letters import SPACE, code_points, lower_letters
+from tablestats.llm.rows import short_batches
 
 UNKNOWN = "und"
 DIMENSIONS = 4096
@@ -104,8 +105,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 4, sample: int = 500,
     at most ``sample`` texts a language, those with the smallest hashes of their key; the model has
     ``per_language`` centroids of each.  Acceptance is calibrated on excerpts of every length class.
     """
-    spark = labelled.sparkSession
-    known = labelled.select("text", "lang", F.xxhash64(F.col(f"`{key}`")).alias("pick")).filter("text is not null and lang is not null")
+    known = short_batches(labelled).select("text", "lang", F.xxhash64(F.col(f"`{key}`")).alias("pick")).filter("text is not null and lang is not null")
     counts = {r.gram: r.n for r in known.select("text").mapInPandas(_document_frequencies, "gram int, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).collect()}
     if not counts.get(-1):
         return LanguageModel(np.ones(DIMENSIONS), [], np.zeros((0, DIMENSIONS)), np.zeros(LENGTH_CLASSES))

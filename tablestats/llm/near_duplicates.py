@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablestats.llm.embeddings import local_roots
-from tablestats.llm.rows import hinted, pack, unpack
+from tablestats.llm.rows import hinted, pack, short_batches, unpack
 from tablestats.operators.graph import connected_components
 from tablestats.sources.workspace import saved_table
 
@@ -209,7 +209,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     Equal texts are compared once.  Texts that share a bucket, directly or through others, form a
     part, and inside each part all texts are compared exactly.
     """
-    rows = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")).filter("id is not null")
+    rows = short_batches(docs).select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")).filter("id is not null")
     signed = saved_table(rows.select("id", F.coalesce(F.md5("text"), F.concat(F.lit("id "), F.col("id").cast("string"))).alias("same"), _bands("text").alias("bands")), "signatures")
     first = saved_table(signed.groupBy("same").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("first")), "texts")
     placed = first.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablestats.llm.letters import CODE_POINTS, code_points
-from tablestats.llm.rows import hinted, pack, unpack
+from tablestats.llm.rows import hinted, pack, short_batches, unpack
 
 #: Symbols: 0 stands before and after the text, 1 for any rare character.
 SYMBOLS = 128
@@ -98,7 +98,7 @@ class QualityModel:
 
     def __init__(self, trusted: DataFrame):
         """Learn from the column ``text`` of all rows of ``trusted``; NULL texts are skipped."""
-        texts = trusted.select("text").filter("text is not null")
+        texts = short_batches(trusted).select("text").filter("text is not null")
         self.symbols = frequent_characters(texts)
         counts = np.zeros(SYMBOLS**3, np.int64)
         rows = trigram_table(texts, self.symbols).toPandas()

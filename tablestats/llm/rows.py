@@ -29,6 +29,18 @@ def unpack(df: DataFrame, *added: str) -> DataFrame:
     return df.select(*[F.col("row").getField(c).alias(c) for c in kept], *added)
 
 
+def short_batches(df: DataFrame, rows: int = 500) -> DataFrame:
+    """``df``, after making sure that Python tasks get at most ``rows`` rows at a time.
+
+    Texts can be long, and Spark's default of 10,000 rows a batch is held several times over by
+    every task.  A session that already has a smaller setting keeps it.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(df.sparkSession.conf.get(setting)) <= rows:
+        df.sparkSession.conf.set(setting, rows)
+    return df
+
+
 def hinted(ids: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
     """``ids``, a narrow table, marked for broadcast if it was counted to be small; else joins shuffle."""
     return F.broadcast(ids) if ids.count() <= most_rows else ids

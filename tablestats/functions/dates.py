@@ -15,7 +15,7 @@ def _valid_ymd(y: Column, m: Column, d: Column) -> Column:
         .when(m.isin(4, 6, 9, 11), 30)
         .when(m == 2, F.when(leap, 29).otherwise(28))
     )
-    return (m >= 1) & (m <= 12) & (d >= 1) & (d <= month_days)
+    return (y >= 1) & (m >= 1) & (m <= 12) & (d >= 1) & (d <= month_days)
 
 
 def birth_year(dob) -> Column:
@@ -25,8 +25,8 @@ def birth_year(dob) -> Column:
     calendar check includes leap years, so ``31-02-2001`` gives NULL.
     """
     s = col(dob)
-    dmy = s.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4}$")
-    ymd = s.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    dmy = s.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4}\\z")
+    ymd = s.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}\\z")
     y = F.when(dmy, F.substring(s, 7, 4)).when(ymd, F.substring(s, 1, 4)).cast("int")
     m = F.when(dmy, F.substring(s, 4, 2)).when(ymd, F.substring(s, 6, 2)).cast("int")
     d = F.when(dmy, F.substring(s, 1, 2)).when(ymd, F.substring(s, 9, 2)).cast("int")

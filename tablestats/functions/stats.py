@@ -7,6 +7,8 @@ absolute error below 1.5e-7.
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ AS_P = 0.3275911
 AS_A = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
 
 # Upper 5% point of chi-square with one degree of freedom, (z_{0.975})^2.
-CHI2_CRITICAL_05 = 3.841458820694124
+def chi2_critical_1df(alpha: float) -> float:
+    """The value that a chi-square variate with one degree of freedom exceeds with chance ``alpha``."""
+    return NormalDist().inv_cdf(1 - alpha / 2) ** 2
 
 
 def erfc(x: Column) -> Column:

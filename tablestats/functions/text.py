@@ -65,8 +65,3 @@ def shingle_runs(text, k: int) -> Column:
     if k < 1:
         raise ValueError("shingle length must be positive")
     return F.regexp_extract_all(col(text), F.lit("(?s)(?=(.{%d}))." % k), 1)
-
-
-def code_point_length(text) -> Column:
-    """Length in Unicode code points (Spark's ``length`` counts code points)."""
-    return F.length(col(text))

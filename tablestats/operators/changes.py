@@ -25,12 +25,6 @@ def latest_changes(updates: DataFrame, key: str, order: Sequence[str], values: S
     return updates.groupBy(col(key).alias(key)).agg(last, first_delete)
 
 
-def merge_latest(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
-    """Combine two outputs of :func:`latest_changes` (e.g. state and a new micro-batch)."""
-    u = a.unionByName(b)
-    return u.groupBy(key).agg(F.max("last").alias("last"), F.min("first_delete").alias("first_delete"))
-
-
 def apply_changes(base: DataFrame, changes: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
                   columns: Sequence[str]) -> DataFrame:
     """The table after the changes: deleted keys vanish; an upsert sets ``values`` and keeps

@@ -69,7 +69,7 @@ BOUND_SLACK = 1e-9
 
 def outside_band(value, lower, upper, scale):
     """True when ``value`` is strictly below ``lower`` or above ``upper`` by more than noise."""
-    eps = F.lit(BOUND_SLACK) * F.greatest(F.abs(scale), F.abs(lower), F.abs(upper), F.lit(1.0))
+    eps = F.lit(BOUND_SLACK) * F.greatest(F.abs(scale), F.abs(lower), F.abs(upper))
     return (value < lower - eps) | (value > upper + eps)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablestats.functions.names import col, cols
-from tablestats.functions.stats import CHI2_CRITICAL_05, chi2_upper_tail_1df, safe_ratio, yates_chi2
+from tablestats.functions.stats import chi2_critical_1df, chi2_upper_tail_1df, safe_ratio, yates_chi2
 from tablestats.operators.table import bucket_column
 
 
@@ -102,7 +102,7 @@ def contingency_table(df: DataFrame, outcome: str, group: str, first, second) ->
     return df.agg(*contingency_counts(outcome, group, first, second))
 
 
-def with_chi_square(table: DataFrame, critical: float = CHI2_CRITICAL_05) -> DataFrame:
+def with_chi_square(table: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Add rates, the Yates-corrected statistic, its p-value and the verdict to a/b/c/d rows.
 
     The verdict compares the statistic with the critical value, which is exact; the p-value
@@ -115,16 +115,16 @@ def with_chi_square(table: DataFrame, critical: float = CHI2_CRITICAL_05) -> Dat
         .withColumn("rate_second", safe_ratio(c, c + d))
         .withColumn("chi2", chi2)
         .withColumn("p_value", chi2_upper_tail_1df(F.col("chi2")))
-        .withColumn("reject", F.col("chi2") > F.lit(critical))
+        .withColumn("reject", F.col("chi2") > F.lit(chi2_critical_1df(alpha)))
     )
 
 
-def chi_square_test(df: DataFrame, outcome: str, group: str, first, second, by: Sequence[str] = ()) -> DataFrame:
-    """Yates-corrected chi-square test of the outcome between two groups, per ``by`` segment.
+def chi_square_test(df: DataFrame, outcome: str, group: str, first, second, by: Sequence[str] = (), alpha: float = 0.05) -> DataFrame:
+    """Yates-corrected chi-square test at level ``alpha`` of the outcome between two groups, per ``by`` segment.
 
     Each segment's table is one grouped aggregate of four ``count_if``; the statistic, p-value
     and verdict are column arithmetic on it.  An empty margin gives NULL statistics.
     """
     counts = contingency_counts(outcome, group, first, second)
     table = df.groupBy(*cols(by)).agg(*counts) if by else df.agg(*counts)
-    return with_chi_square(table)
+    return with_chi_square(table, alpha)

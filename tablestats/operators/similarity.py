@@ -20,6 +20,8 @@ Design for large corpora:
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -358,6 +360,15 @@ def lsh_candidates(docs: DataFrame, k: int = 8, n: int = 20, bands: int = 10, se
     return expand_rep_pairs(rep_pairs, hashed).unionByName(pairs_within_groups(hashed))
 
 
+def closer_than(jaccard: Column, max_distance: float) -> Column:
+    """True when the Jaccard distance is strictly below ``max_distance``.
+
+    The similarity is compared with the exact decimal limit, both rounded once, so that a
+    similarity of 4/5 is not below a distance of 0.2 by a rounding error.
+    """
+    return jaccard > F.lit(float(1 - Decimal(str(max_distance))))
+
+
 def near_duplicate_reps(docs: DataFrame, k: int = 8, n: int = 20, bands: int = 10, max_distance: float = 0.2,
                         seed: int = 42, doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame]:
     """LSH plus exact verification on representatives of distinct texts.
@@ -371,7 +382,7 @@ def near_duplicate_reps(docs: DataFrame, k: int = 8, n: int = 20, bands: int = 1
     sigs = materialize(minhash_signatures(rep_docs, k, n, seed))
     cands = size_filter(band_matches(lsh_bands(sigs, n, bands)), sigs, 1.0 - max_distance)
     scored = jaccard_exact(cands, rep_docs, k)
-    close = scored.filter(F.lit(1.0) - F.col("jaccard") < F.lit(max_distance))
+    close = scored.filter(closer_than(F.col("jaccard"), max_distance))
     rep_pairs = close.select(F.col("id1").alias("r1"), F.col("id2").alias("r2"),
                              (F.lit(1.0) - F.col("jaccard")).alias("jaccard_distance"))
     hashed = members.join(sigs.select(F.col("doc_id").alias("rep")), "rep")
@@ -411,7 +422,7 @@ def similarity_report(pairs: DataFrame, docs: DataFrame, k: int = 3, max_distanc
     j = jaccard_of_arrays(shingle_set("t1", k), shingle_set("t2", k))
     scored = t.select("id1", "id2", "t1", "t2", j.alias("jaccard"))
     missing = F.col("t1").isNull() | F.col("t2").isNull()
-    matched = F.col("jaccard").isNotNull() & (F.lit(1.0) - F.col("jaccard") < F.lit(max_distance))
+    matched = F.col("jaccard").isNotNull() & (closer_than(F.col("jaccard"), max_distance))
     return scored.select(
         "id1",
         "id2",
@@ -520,7 +531,7 @@ def prefix_filter_reps(docs: DataFrame, k: int = 8, max_distance: float = 0.2,
         F.least("l__n", "r__n") >= F.lit(t) * F.greatest("l__n", "r__n")
     ).select("id1", "id2").distinct()
     scored = jaccard_exact(cands, reps, k)
-    close = scored.filter(F.lit(1.0) - F.col("jaccard") < F.lit(max_distance))
+    close = scored.filter(closer_than(F.col("jaccard"), max_distance))
     rep_pairs = close.select(F.col("id1").alias("r1"), F.col("id2").alias("r2"),
                              (F.lit(1.0) - F.col("jaccard")).alias("jaccard_distance"))
     shingled = members.join(prefixes.select(F.col("doc_id").alias("rep")).distinct(), "rep")

@@ -29,19 +29,6 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def ensure_parallelism(df: DataFrame) -> DataFrame:
-    """Round-robin repartition only when the input has fewer partitions than task slots.
-
-    A single large Parquet row group is read by one task; CPU-heavy text work on it would then
-    run on one core.  Inputs that already have enough partitions are left untouched, so large
-    scans pay no extra shuffle.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
-
-
 def select_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Project by name; dotted and spaced names are taken literally."""
     return df.select(*cols(names))

@@ -12,11 +12,11 @@ CAR_COLUMNS = ["model", "mpg", "cyl", "disp", "hp", "drat", "wt", "qsec", "vs",
 # The row appended to the catalogue: a name, then decimals and integers as literals.
 APPENDED_CAR = ("Nano", 621.0, 6, 160.0, 110, 3.9, 2.62, 16.46, 0, 1, 4, 4)
 SCORE_WEIGHTS = {"mpg": 0.2, "gear": 0.8}
-# Display names for the catalogue columns, from the car exercise: case-only changes, two new
-# words and one name with a space.
+# Display names for the catalogue columns, with units where there are any.
 DISPLAY_NAMES = {
-    "model": "Model", "mpg": "Mpg", "cyl": "Cyl", "disp": "Disp", "hp": "Hp", "drat": "Drat",
-    "wt": "Wt", "qsec": "Gsec", "vs": "VS", "am": "Am", "gear": "Gears", "carb": "Carbon Emissions",
+    "model": "Model", "mpg": "Miles per gallon", "cyl": "Cylinders", "disp": "Displacement (cu in)", "hp": "Horsepower",
+    "drat": "Axle ratio", "wt": "Weight (1000 lb)", "qsec": "Quarter mile (s)", "vs": "Straight engine", "am": "Manual",
+    "gear": "Gears", "carb": "Carburetors",
 }
 
 
@@ -30,8 +30,9 @@ def rename_columns(spark, data_dir):
 
 
 RENAME_COLUMNS_SQL = """
-SELECT model AS "Model", mpg AS "Mpg", cyl AS "Cyl", disp AS "Disp", hp AS "Hp", drat AS "Drat", wt AS "Wt",
-       qsec AS "Gsec", vs AS "VS", am AS "Am", gear AS "Gears", carb AS "Carbon Emissions"
+SELECT model AS "Model", mpg AS "Miles per gallon", cyl AS "Cylinders", disp AS "Displacement (cu in)", hp AS "Horsepower",
+       drat AS "Axle ratio", wt AS "Weight (1000 lb)", qsec AS "Quarter mile (s)", vs AS "Straight engine", am AS "Manual",
+       gear AS "Gears", carb AS "Carburetors"
 FROM car_models
 """
 

@@ -26,7 +26,7 @@ MAX_DISTANCE = 0.2
 
 
 def articles(spark, data_dir):
-    return table.ensure_parallelism(read_table(spark, data_dir, "articles"))
+    return read_table(spark, data_dir, "articles")
 
 
 def documents(spark, data_dir):

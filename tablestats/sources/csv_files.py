@@ -14,8 +14,8 @@ from pyspark.sql import types as T
 
 from tablestats.functions.names import col
 
-INT_PATTERN = "^[+-]?[0-9]+$"
-DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+INT_PATTERN = "^[+-]?[0-9]+\\z"
+DECIMAL_PATTERN = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\\z"
 
 
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
@@ -95,22 +95,6 @@ def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> tuple[D
     return table, types
 
 
-# A CSV field: a quoted field (doubled quotes inside) or a run without commas.
-CSV_FIELD_PATTERN = '(?:^|,)("(?:[^"]|"")*"|[^,]*)'
-
-
-def csv_fields(line) -> "F.Column":
-    """The fields of one CSV line (comma-separated, double-quote quoting), still quoted."""
-    return F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
-
-
-def unquote(field) -> "F.Column":
-    """Remove surrounding double quotes and undouble inner ones."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 2147483647), '"\\z', "")
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
-
-
 def load_csv_with_quarantine(spark: SparkSession, path: str, names: list[str], numeric: list[str],
                              header_files: str, good_dir: str, bad_dir: str) -> DataFrame:
     """Load CSV files into a typed table and quarantine every malformed data line.
@@ -129,19 +113,20 @@ def load_csv_with_quarantine(spark: SparkSession, path: str, names: list[str], n
     line = F.regexp_replace("line", "\\r\\z", "")
     is_header = F.col("file_path").rlike(header_files) & (F.col("line_no") == 1)
     data = raw.select("file_path", "line_no", line.alias("line")).filter(~is_header & (F.col("line") != ""))
-    fields = data.withColumn("_f", csv_fields(F.col("line")))
-    idx = {n: i for i, n in enumerate(names)}
+    strings = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(len(names))] + [T.StructField("odd", T.StringType())])
+    # The parser fills ``odd`` exactly when the number of fields is not that of the schema.
+    parsed = F.from_csv("line", F.lit(strings.simpleString()[7:-1].replace(":", " ")), {"escape": '"', "columnNameOfCorruptRecord": "odd"})
+    fields = data.withColumn("_f", parsed)
+    field = {n: F.coalesce(F.col(f"_f.f{i}"), F.lit("")) for i, n in enumerate(names)}
     numbers_ok = F.lit(True)
     for n in numeric:
-        v = unquote(F.col("_f")[idx[n]])
-        numbers_ok = numbers_ok & ((v == "") | v.rlike(DECIMAL_PATTERN))
-    reason = F.when(F.size("_f") != len(names), "field_count").when(~numbers_ok, "bad_number")
+        numbers_ok = numbers_ok & ((field[n] == "") | field[n].rlike(DECIMAL_PATTERN))
+    reason = F.when(F.col("_f.odd").isNotNull(), "field_count").when(~numbers_ok, "bad_number")
     checked = fields.withColumn("reason", reason).checkpoint(eager=True)
     good = checked.filter(F.col("reason").isNull()).select(
         *[
-            (F.when(unquote(F.col("_f")[i]) != "", unquote(F.col("_f")[i])).cast("double") if n in numeric
-             else unquote(F.col("_f")[i])).alias(n)
-            for i, n in enumerate(names)
+            (F.when(field[n] != "", field[n]).cast("double") if n in numeric else field[n]).alias(n)
+            for n in names
         ]
     )
     good.write.mode("overwrite").parquet(good_dir)

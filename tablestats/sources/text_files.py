@@ -33,7 +33,9 @@ def scan_documents(spark: SparkSession, path: str) -> DataFrame:
     # File sources skip zero-length files; the folder listing (which the driver already holds
     # to plan the scan) names them, and each becomes an empty text.
     listed = spark.createDataFrame([(f,) for f in df.inputFiles()], "file_path string")
-    listed = listed.select(_plain_path(F.col("file_path")).alias("file_path"))
+    # The listing is URL-encoded, the reader's paths are not.
+    decoded = F.url_decode(F.regexp_replace("file_path", "\\+", "%2B"))
+    listed = listed.select(_plain_path(decoded).alias("file_path"))
     empty = listed.join(read.select("file_path"), "file_path", "left_anti").withColumn("text", F.lit(""))
     return read.unionByName(empty)
 

@@ -54,7 +54,7 @@ def daily_word_counts(stream: DataFrame, out_dir: str, checkpoint: str, lateness
     dedup = stream.withWatermark("written_at", lateness).dropDuplicates(["line_id", "written_at"])
     tokens = dedup.select("written_at", F.explode(line_token_array("line")).alias("word"))
     counts = tokens.groupBy(F.window("written_at", "1 day").alias("w"), "word").agg(F.count(F.lit(1)).alias("n"))
-    out = counts.select(F.to_date(F.col("w.start")).alias("day"), "word", "n")
+    out = counts.select(F.date_from_unix_date(F.floor(F.unix_micros("w.start") / F.lit(86400000000)).cast("int")).alias("day"), "word", "n")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out_dir, batch_id)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+from fractions import Fraction
 
 P = 2147483647
 
@@ -39,7 +40,7 @@ def near_pairs(texts: dict, k=8, max_distance=0.2):
     out = {}
     for x, y in itertools.combinations(sorted(sh), 2):
         j = jaccard(sh[x], sh[y])
-        if j is not None and 1 - j < max_distance:
+        if j is not None and 1 - Fraction(len(sh[x] & sh[y]), len(sh[x] | sh[y])) < Fraction(str(max_distance)):
             out[(x, y)] = 1 - j
     return out
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tablestats.llm.rows import short_batches
 from tablestats.sources.workspace import saved_table
 
 _ODD_SPACE = re.compile(r" (?!\S)")
@@ -134,7 +135,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
     written, side by side; rows with a NULL key come first.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).repartitionByRange(parts, "key").sortWithinPartitions("key", F.crc32("text"))
+    ordered = short_batches(docs).select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).repartitionByRange(parts, "key").sortWithinPartitions("key", F.crc32("text"))
     ordered.select("key", token_ids(F.col("text"), tokenizer, end_id).alias("ids")).write.option("orc.bloom.filter.columns", "key").option(
         "orc.bloom.filter.fpp", "0.01").option("orc.row.index.stride", "5000").option("orc.compress", "ZSTD").orc(path)
 

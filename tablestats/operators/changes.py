@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablestats.functions.names import col, cols
+from tablestats.functions.names import col, cols, quote
+from tablestats.sources.workspace import saved_table
 
 
 def latest_changes(updates: DataFrame, key: str, order: Sequence[str], values: Sequence[str], op: str = "op") -> DataFrame:
@@ -27,21 +28,64 @@ def latest_changes(updates: DataFrame, key: str, order: Sequence[str], values: S
 
 def apply_changes(base: DataFrame, changes: DataFrame, key: str, order: Sequence[str], values: Sequence[str],
                   columns: Sequence[str]) -> DataFrame:
-    """The table after the changes: deleted keys vanish; an upsert sets ``values`` and keeps
-    the other columns from ``base``, which are NULL when the key is new or a delete precedes
-    the upsert.  Keys without changes are unchanged.  Output columns follow ``columns``."""
+    """``columns`` of every key of either table, and ``present``.
+
+    An upsert sets ``values`` and keeps the other columns from ``base``, which are NULL when the
+    key is new or a delete precedes the upsert.  A deleted key has only NULLs and is not present.
+    Keys without changes are unchanged.  ``base`` may have a column ``present`` itself.
+    """
     last_key = F.struct(*[F.col("last")[o] for o in order])
     deleted_before = F.col("first_delete").isNotNull() & (F.col("first_delete") < last_key)
-    j = base.alias("m").join(changes.alias("c"), F.col(f"m.{key}") == F.col(f"c.{key}"), "full_outer")
-    present = F.col("c.last").isNull() | (F.col("c.last")["op"] != "delete")
-    kept = j.filter(present)
-    out = []
+    was = F.col("m.present") if "present" in base.columns else F.lit(True)
+    j = base.alias("m").join(changes.alias("c"), F.col(f"m.{quote(key)}") == F.col(f"c.{quote(key)}"), "full_outer")
+    untouched = F.col("c.last").isNull()
+    present = F.when(untouched, was).otherwise(F.col("c.last")["op"] != "delete")
+    out = [present.alias("present")]
     for c in columns:
+        old = F.col(f"m.{quote(c)}")
         if c == key:
-            out.append(F.coalesce(F.col(f"m.`{c}`"), F.col(f"c.`{c}`")).alias(c))
+            out.append(F.coalesce(old, F.col(f"c.{quote(c)}")).alias(c))
         elif c in values:
-            out.append(F.when(F.col("c.last").isNull(), F.col(f"m.`{c}`")).otherwise(F.col("c.last")[c]).alias(c))
+            out.append(F.when(present, F.when(untouched, old).otherwise(F.col("c.last")[c])).alias(c))
         else:
-            out.append(F.when(F.col("c.last").isNotNull() & deleted_before, F.lit(None)).otherwise(F.col(f"m.`{c}`"))
-                       .cast(base.schema[c].dataType).alias(c))
-    return kept.select(*out)
+            out.append(F.when(present & (untouched | ~F.coalesce(deleted_before, F.lit(False))), old).alias(c))
+    return j.select(*out[1:], out[0])
+
+
+class KeyedTable:
+    """A Parquet table that changes are merged into where it lies.
+
+    Rows lie in ``parts`` folders by a hash of their key, and a merge rewrites only the folders of
+    keys that it changes.  Deleted keys stay as rows that are not present, so a merge never has to
+    empty a folder.  Merging the same changes again leaves the table as it is, so a run that
+    was stopped is simply repeated.  One job at a time may merge.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, columns: Sequence[str], parts: int = 64):
+        self.spark, self.path, self.key, self.columns, self.parts = spark, path, key, list(columns), parts
+
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(quote(self.key)).cast("string")), F.lit(self.parts)).cast("int")
+
+    def create(self, rows: DataFrame) -> None:
+        """Write the first rows, one per key.  The folder must not exist."""
+        self._write(rows.select(*cols(self.columns), F.lit(True).alias("present")), "errorifexists")
+
+    def rows(self) -> DataFrame:
+        """The table as it is now."""
+        return self._read().filter("present").select(*cols(self.columns))
+
+    def merge(self, changes: DataFrame, order: Sequence[str], values: Sequence[str]) -> None:
+        """Apply what :func:`latest_changes` gives."""
+        changes = saved_table(changes, "changes")
+        touched = [r.part for r in changes.select(self.part().alias("part")).distinct().collect()]  # at most ``parts``
+        old = self._read().filter(F.col("part").isin(touched)).drop("part")
+        new = apply_changes(old, changes, self.key, order, values, self.columns)
+        self._write(saved_table(new, "merged"), "overwrite")
+
+    def _read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        rows.withColumn("part", self.part()).hint("rebalance", "part").write.mode(mode).option(
+            "partitionOverwriteMode", "dynamic").partitionBy("part").parquet(self.path)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablestats.functions.names import col, cols, quote
+from tablestats.sources.workspace import saved_table
 
 
 def long_measures(df: DataFrame, by: str, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -76,15 +77,20 @@ def outside_band(value, lower, upper, scale):
 def group_outliers(df: DataFrame, by: str, measures: Sequence[str], n_sd: float = 1.0) -> DataFrame:
     """Whole rows strictly outside their group's ``mean -/+ n_sd * sd``, once per measure.
 
-    The bounds table has one row per group and measure; the rows meet it in an equi-join on
-    (group, measure).  A value on a bound is not an outlier; groups whose sd is NULL give none.
+    The bounds, one row per group, are written first, so that the join with them is planned by
+    their real size.  Every row meets them once and is repeated only for measures outside them.
+    A value on a bound is not an outlier; groups whose sd is NULL give none.
     """
-    bounds = group_bounds(df, by, measures, n_sd).select(by, "measure", "lower", "upper", "sd")
-    originals = df.columns
-    long = long_measures(df, by, measures, keep=[c for c in originals if c != by])
-    joined = long.join(bounds, on=[long[quote(by)].eqNullSafe(bounds[quote(by)]), long["measure"] == bounds["measure"]])
-    hit = outside_band(F.col("value"), F.col("lower"), F.col("upper"), F.col("sd"))
-    return joined.filter(hit).select(*[long[quote(c)] for c in originals], long["measure"])
+    bounds = F.map_from_entries(F.collect_list(F.struct("measure", F.struct("lower", "upper", "sd"))))
+    limits = group_bounds(df, by, measures, n_sd).groupBy(col(by).alias("_group")).agg(bounds.alias("_bounds"))
+    joined = df.join(saved_table(limits, "bounds"), df[quote(by)].eqNullSafe(F.col("_group")))
+
+    def outside(measure: str):
+        b = F.col("_bounds")[measure]
+        return F.when(outside_band(col(measure).cast("double"), b["lower"], b["upper"], b["sd"]), F.lit(measure))
+
+    hits = F.array_compact(F.array(*[outside(m) for m in measures]))
+    return joined.select(*cols(df.columns), F.explode(hits).alias("measure"))
 
 
 def pairwise_mean_diff(df: DataFrame, by: str, measures: Sequence[str]) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tablestats.functions.hashing import MERSENNE_PRIME, md5_prefix, minhash_coefficients
 from tablestats.functions.names import col
 from tablestats.functions.text import shingle_array, shingle_runs
+from tablestats.sources.workspace import saved_table
 
 # Similarity-label cut points, from the two-document checker: label for J == 1, then the
 # lowest similarity of each band, from high to low.
@@ -80,8 +81,11 @@ def shingle_vocabulary(shingles: DataFrame) -> DataFrame:
 
 
 def one_hot_encode(shingles: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Non-zero positions of each document's membership vector: ``doc_id, idx``."""
-    return shingles.join(vocab, "shingle").select("doc_id", "idx")
+    """Non-zero positions of each document's membership vector: ``doc_id, idx``.
+
+    The vocabulary is written first, so that the planner broadcasts it or not by its real size.
+    """
+    return shingles.join(saved_table(vocab, "vocabulary"), "shingle").select("doc_id", "idx")
 
 
 # --------------------------------------------------------------------------- MinHash
@@ -237,26 +241,48 @@ def band_matches(banded: DataFrame) -> DataFrame:
 
     A self equi-join on (band, band key).  Each band key is hashed to 64 bits so the shuffle
     carries a fixed-width key, and equality is re-checked on the keys themselves.  A bucket
-    shared by many documents yields all their pairs; bucket sizes are counted first and large
-    buckets are cut into hash slices over a grid of join keys (:func:`grid_pairs`).
+    shared by many documents yields all their pairs; :func:`grid_pairs` cuts it into slices.
     """
     keyed = banded.select("doc_id", "band", "band_key", F.xxhash64("band_key").alias("_bk"))
-    sizes = keyed.groupBy("band", "_bk").agg(F.count(F.lit(1)).alias("_m"))
-    sized = keyed.join(sizes, ["band", "_bk"])
-    j = grid_pairs(sized, ["band", "_bk"], "_m", carry=["band_key"])
+    j = grid_pairs(with_slices(keyed, ["band", "_bk"]), ["band", "_bk"], carry=["band_key"])
     return j.filter(F.col("l_band_key") == F.col("r_band_key")).select("id1", "id2").distinct()
 
 
 def size_filter(pairs: DataFrame, sigs: DataFrame, t: float) -> DataFrame:
-    """Drop pairs that cannot reach Jaccard ``t``: ``J <= min(|A|, |B|) / max(|A|, |B|)``.
+    """Pairs that can reach Jaccard ``t``, as ``J <= min(|A|, |B|) / max(|A|, |B|)``, with the
+    sizes ``n1`` and ``n2`` of their shingle sets, which come with the signatures."""
+    s1 = sigs.select(F.col("doc_id").alias("id1"), F.col("shingles").alias("n1"))
+    s2 = sigs.select(F.col("doc_id").alias("id2"), F.col("shingles").alias("n2"))
+    return pairs.join(s1, "id1").join(s2, "id2").filter(can_reach("n1", "n2", t))
+
+
+def can_reach(n1: str, n2: str, t: float) -> Column:
+    """Whether sets of these sizes can have a similarity of ``t`` (with room for rounding)."""
+    return F.least(n1, n2) >= F.lit(t - 1e-9) * F.greatest(n1, n2)
+
+
+def score_pairs(pairs: DataFrame, docs: DataFrame, k: int) -> DataFrame:
+    """Add ``jaccard`` to candidate pairs ``id1, id2`` with set sizes ``n1, n2``.
 
-    Exact-safe pruning before verification, using the set sizes carried with the signatures.
+    Only texts that occur in a pair are shuffled.  A document in very many pairs is cut into
+    slices: its text is repeated once per slice, so its pairs spread over many tasks.  The
+    partition count is fixed because the work is in the shingling, not in the bytes.
     """
-    s1 = sigs.select(F.col("doc_id").alias("id1"), F.col("shingles").alias("_n1"))
-    s2 = sigs.select(F.col("doc_id").alias("id2"), F.col("shingles").alias("_n2"))
-    j = pairs.join(s1, "id1").join(s2, "id2")
-    keep = F.least("_n1", "_n2") >= F.lit(t) * F.greatest("_n1", "_n2")
-    return j.filter(keep).select(*pairs.columns)
+    from tablestats.operators.table import shuffle_partitions
+
+    pairs = saved_table(pairs, "pairs")
+    out = pairs
+    for key, other, name in (("id1", "id2", "t1"), ("id2", "id1", "t2")):
+        large = large_groups(pairs, [key])
+        wanted = docs.join(pairs.select(F.col(key).alias("doc_id")), "doc_id", "left_semi")
+        texts = wanted.select(F.col("doc_id").alias(key), F.col("text").alias(name)).join(large, key, "left")
+        texts = texts.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.coalesce("slices", F.lit(1)) - 1))).drop("slices")
+        dealt = out.join(large, key, "left").withColumn(
+            "_slice", F.pmod(F.xxhash64(other), F.coalesce("slices", F.lit(1))).cast("int")).drop("slices")
+        out = dealt.repartition(shuffle_partitions(docs), key, "_slice").join(texts, [key, "_slice"]).drop("_slice")
+    both = F.size(F.array_intersect(shingle_set("t1", k), shingle_set("t2", k)))
+    return out.withColumn("_both", both).select(
+        *pairs.columns, (F.col("_both").cast("double") / (F.col("n1") + F.col("n2") - F.col("_both"))).alias("jaccard"))
 
 
 def copy_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -293,17 +319,31 @@ def _slices(copies) -> Column:
     return F.greatest(F.ceil(copies / F.lit(COPIES_PER_SLICE)), F.lit(1)).cast("int")
 
 
-def grid_pairs(rows: DataFrame, keys, size: str, carry=()) -> DataFrame:
+def large_groups(rows: DataFrame, keys) -> DataFrame:
+    """``*keys, slices`` of the groups with more than ``COPIES_PER_SLICE`` rows.
+
+    There are at most ``rows / COPIES_PER_SLICE`` of them.  They are written, so that joins with
+    them are planned by their real size, which is most often zero.
+    """
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_m")).filter(F.col("_m") > COPIES_PER_SLICE)
+    return saved_table(sizes.select(*keys, _slices(F.col("_m")).alias("slices")), "large-groups")
+
+
+def with_slices(rows: DataFrame, keys) -> DataFrame:
+    """Add ``slices``: into how many parts the group of each row is cut."""
+    return rows.join(large_groups(rows, keys), list(keys), "left").withColumn("slices", F.coalesce("slices", F.lit(1)))
+
+
+def grid_pairs(rows: DataFrame, keys, carry=()) -> DataFrame:
     """Pairs ``id1 < id2`` of ``doc_id`` values sharing ``keys``, without hot join keys.
 
-    ``size`` holds the group's row count m.  A group is cut into ``S = ceil(m / COPIES_PER_SLICE)``
-    slices by a hash of the doc id; the left side joins on (keys, own slice, every slice) and
-    the right side on (keys, every slice, own slice), so each pair meets in exactly one of the
-    S x S cells and no cell holds more than about ``COPIES_PER_SLICE`` rows per side.  Small
-    groups use a single cell, which is a plain equi-join.  Columns in ``carry`` come back as
-    ``l_<name>`` and ``r_<name>``.
+    A group is cut into S = ``slices`` parts by a hash of the doc id; the left side joins on
+    (keys, own slice, every slice) and the right side on (keys, every slice, own slice), so each
+    pair meets in exactly one of the S x S cells and no cell holds more than about
+    ``COPIES_PER_SLICE`` rows per side.  Small groups use a single cell, which is a plain
+    equi-join.  Columns in ``carry`` come back as ``l_<name>`` and ``r_<name>``.
     """
-    s = _slices(F.col(size))
+    s = F.col("slices")
     own = F.pmod(F.xxhash64("doc_id"), s).cast("int")
     every = F.explode(F.sequence(F.lit(0), s - 1))
     left = rows.select(F.col("doc_id").alias("id1"), *keys, *[F.col(c).alias(f"l_{c}") for c in carry],
@@ -319,8 +359,8 @@ def pairs_within_groups(members: DataFrame) -> DataFrame:
     A group of m copies yields m(m-1)/2 pairs, which the output needs; :func:`grid_pairs` keeps
     every join key small however large the group.
     """
-    m = members.filter(F.col("copies") > 1).select("doc_id", "rep", "copies")
-    return grid_pairs(m, ["rep"], "copies").select("id1", "id2")
+    m = members.filter(F.col("copies") > 1).select("doc_id", "rep", _slices(F.col("copies")).alias("slices"))
+    return grid_pairs(m, ["rep"]).select("id1", "id2")
 
 
 def expand_rep_pairs(rep_pairs: DataFrame, members: DataFrame, extra=()) -> DataFrame:
@@ -353,11 +393,52 @@ def lsh_candidates(docs: DataFrame, k: int = 8, n: int = 20, bands: int = 10, se
     Only one representative per distinct text is hashed; copies share its bands, so every
     pair of copies (of a text with shingles) is a candidate and is produced once.
     """
+    members, sigs, rep_pairs = lsh_candidate_reps(docs, k, n, bands, seed, doc_id, text)
+    return expand_rep_pairs(rep_pairs, members).unionByName(pairs_within_groups(members))
+
+
+def lsh_candidate_reps(docs: DataFrame, k: int = 8, n: int = 20, bands: int = 10, seed: int = 42,
+                       doc_id: str = "doc_id", text: str = "text") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(members, sigs, rep_pairs)``: documents with a shingle and their representatives
+    (``doc_id, rep, copies``), the signatures of these, and the candidates ``r1 < r2`` among them."""
     members = materialize(copy_groups(docs, doc_id, text))
     sigs = materialize(minhash_signatures(representatives(docs, members, doc_id, text), k, n, seed))
-    rep_pairs = band_matches(lsh_bands(sigs, n, bands)).select(F.col("id1").alias("r1"), F.col("id2").alias("r2"))
-    hashed = members.join(sigs.select(F.col("doc_id").alias("rep")), "rep")
-    return expand_rep_pairs(rep_pairs, hashed).unionByName(pairs_within_groups(hashed))
+    pairs = band_matches(lsh_bands(sigs, n, bands)).select(F.col("id1").alias("r1"), F.col("id2").alias("r2"))
+    return members.join(sigs.select(F.col("doc_id").alias("rep")), "rep"), sigs, pairs
+
+
+def lsh_scores(docs: DataFrame, k: int = 8, n: int = 20, bands: int = 10, seed: int = 42,
+               doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """All LSH candidates with exact and estimated similarity: ``id1, id2, jaccard,
+    est_positional, est_set``.  Two texts are compared once, however many copies each has."""
+    members, sigs, rep_pairs = lsh_candidate_reps(docs, k, n, bands, seed, doc_id, text)
+    pairs = materialize(rep_pairs.select(F.col("r1").alias("id1"), F.col("r2").alias("id2")))
+    exact = score_pairs(size_filter(pairs, sigs, 0.0), representatives(docs, members, doc_id, text), k)
+    scores = ["jaccard", "est_positional", "est_set"]
+    scored = exact.join(jaccard_from_signatures(pairs, sigs), ["id1", "id2"]).select(
+        F.col("id1").alias("r1"), F.col("id2").alias("r2"), *scores)
+    within = pairs_within_groups(members).select("id1", "id2", *[F.lit(1.0).alias(c) for c in scores])
+    return expand_rep_pairs(scored, members, extra=scores).unionByName(within)
+
+
+def lsh_recall(docs: DataFrame, k: int = 8, n: int = 20, bands: int = 10, max_distance: float = 0.2,
+               seed: int = 42, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row ``wanted, found, recall``: exact near-duplicate pairs, and how many LSH finds.
+
+    Pairs are counted, not listed: texts with a and b copies make a * b pairs, and the
+    m (m - 1) / 2 pairs among m copies of one text are always found.
+    """
+    members, near = prefix_filter_reps(docs, k, max_distance, doc_id, text)
+    _, _, candidates = lsh_candidate_reps(docs, k, n, bands, seed, doc_id, text)
+    copies = members.filter(F.col("doc_id") == F.col("rep")).select("rep", "copies")
+    m = F.col("copies")
+    across = near.select("r1", "r2").join(candidates.withColumn("hit", F.lit(1)), ["r1", "r2"], "left").join(
+        copies.select(F.col("rep").alias("r1"), m.alias("c1")), "r1").join(copies.select(F.col("rep").alias("r2"), m.alias("c2")), "r2")
+    pairs = F.col("c1") * F.col("c2")
+    counted = across.select(pairs.alias("wanted"), (pairs * F.coalesce("hit", F.lit(0))).alias("found")).unionByName(
+        copies.filter(m > 1).select(F.expr("copies * (copies - 1) div 2").alias("wanted")).withColumn("found", F.col("wanted")))
+    total = counted.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("wanted", "found")])
+    return total.withColumn("recall", F.try_divide(F.col("found").cast("double"), F.col("wanted").cast("double")))
 
 
 def closer_than(jaccard: Column, max_distance: float) -> Column:
@@ -377,16 +458,16 @@ def near_duplicate_reps(docs: DataFrame, k: int = 8, n: int = 20, bands: int = 1
     shingle to its representative (``doc_id, rep, copies``); ``rep_pairs`` holds the
     representative pairs ``r1 < r2`` whose exact Jaccard distance is below ``max_distance``.
     """
-    members = materialize(copy_groups(docs, doc_id, text))
-    rep_docs = representatives(docs, members, doc_id, text)
-    sigs = materialize(minhash_signatures(rep_docs, k, n, seed))
-    cands = size_filter(band_matches(lsh_bands(sigs, n, bands)), sigs, 1.0 - max_distance)
-    scored = jaccard_exact(cands, rep_docs, k)
-    close = scored.filter(closer_than(F.col("jaccard"), max_distance))
-    rep_pairs = close.select(F.col("id1").alias("r1"), F.col("id2").alias("r2"),
-                             (F.lit(1.0) - F.col("jaccard")).alias("jaccard_distance"))
-    hashed = members.join(sigs.select(F.col("doc_id").alias("rep")), "rep")
-    return hashed, rep_pairs
+    members, sigs, pairs = lsh_candidate_reps(docs, k, n, bands, seed, doc_id, text)
+    cands = size_filter(pairs.select(F.col("r1").alias("id1"), F.col("r2").alias("id2")), sigs, 1.0 - max_distance)
+    return members, close_reps(cands, representatives(docs, members, doc_id, text), k, max_distance)
+
+
+def close_reps(cands: DataFrame, reps: DataFrame, k: int, max_distance: float) -> DataFrame:
+    """``r1, r2, jaccard_distance`` of the candidates that are near enough."""
+    close = score_pairs(cands, reps, k).filter(closer_than(F.col("jaccard"), max_distance))
+    return close.select(F.col("id1").alias("r1"), F.col("id2").alias("r2"),
+                        (F.lit(1.0) - F.col("jaccard")).alias("jaccard_distance"))
 
 
 def similarity_join(docs: DataFrame, k: int = 8, n: int = 20, bands: int = 10, max_distance: float = 0.2,
@@ -503,39 +584,32 @@ def prefix_filter_reps(docs: DataFrame, k: int = 8, max_distance: float = 0.2,
     shingle.  Candidates therefore come from an equi-join on prefix shingles plus a size
     filter, and each is verified on the full shingle sets, so no pair is missed.
 
-    The order is corpus frequency, rarest first (ties by the shingle), which keeps prefixes to
-    rare shingles and the prefix join small.  Counting frequencies is one shuffle of the
-    shingles with map-side combining; a document's shingles are then ranked with a window
-    sort, and only the prefixes (about ``1 - t`` of all shingles) are shuffled for the join.
+    The order is corpus frequency, rarest first (ties by the hash), which keeps the prefix join
+    small.  Shingles travel as 64-bit hashes; equal hashes of different shingles only add
+    candidates.  Those found in one text only come first in the order and match nothing, so they
+    are counted and dropped before the others return to their document to be ranked.  A shared
+    shingle's places in both texts bound the intersection, which drops most other candidates.
 
     Returns ``(members, rep_pairs)`` like :func:`near_duplicate_reps`.
     """
     t = 1.0 - max_distance
     members = materialize(copy_groups(docs, doc_id, text))
     reps = representatives(docs, members, doc_id, text)
-    sh = reps.select("doc_id", F.explode(shingle_array("text", k)).alias("shingle"))
-    freq = sh.groupBy("shingle").agg(F.count(F.lit(1)).alias("_f"))
-    ranked = sh.join(freq, "shingle")
-    in_doc = Window.partitionBy("doc_id").orderBy("_f", "shingle")
+    sh = reps.select("doc_id", shingle_array("text", k).alias("s"))
+    sh = sh.select("doc_id", F.size("s").alias("n"), F.transform("s", lambda x: F.xxhash64(x)).alias("h"))
+    sh = sh.select("doc_id", "n", F.explode("h").alias("h"))
+    shared = sh.groupBy("h").agg(F.count(F.lit(1)).alias("f")).filter("f > 1")
+    in_doc = Window.partitionBy("doc_id").orderBy("f", "h")
     whole = in_doc.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ordered = ranked.select(
-        "doc_id", "shingle", "_f", F.row_number().over(in_doc).alias("_r"), F.count(F.lit(1)).over(whole).alias("_n")
-    )
-    plen = F.col("_n") - F.ceil(F.lit(t) * F.col("_n")).cast("bigint") + 1
-    prefixes = materialize(ordered.filter(F.col("_r") <= plen).select("doc_id", "_n", "shingle", "_f"))
-    # A shingle's corpus frequency bounds how many prefixes share it, so it sizes the slices
-    # of hot prefix buckets without another count; shingles of one document never pair.
-    joined = grid_pairs(prefixes.filter(F.col("_f") > 1), ["shingle"], "_f", carry=["_n"])
-    # Size filter: J >= t needs t * |larger| <= |smaller|.
-    cands = joined.filter(
-        F.least("l__n", "r__n") >= F.lit(t) * F.greatest("l__n", "r__n")
-    ).select("id1", "id2").distinct()
-    scored = jaccard_exact(cands, reps, k)
-    close = scored.filter(closer_than(F.col("jaccard"), max_distance))
-    rep_pairs = close.select(F.col("id1").alias("r1"), F.col("id2").alias("r2"),
-                             (F.lit(1.0) - F.col("jaccard")).alias("jaccard_distance"))
-    shingled = members.join(prefixes.select(F.col("doc_id").alias("rep")).distinct(), "rep")
-    return shingled, rep_pairs
+    ranked = sh.join(shared, "h").withColumn("r", F.col("n") - F.count(F.lit(1)).over(whole) + F.row_number().over(in_doc))
+    prefix = F.col("n") - F.ceil(F.lit(t - 1e-9) * F.col("n")).cast("bigint") + 1
+    prefixes = saved_table(ranked.filter(F.col("r") <= prefix).select("doc_id", "n", "h", "r"), "prefixes")
+    joined = grid_pairs(with_slices(prefixes, ["h"]), ["h"], carry=["n", "r"])
+    most = F.least("l_r", "r_r") + F.least(F.col("l_n") - F.col("l_r"), F.col("r_n") - F.col("r_r"))
+    enough = most >= F.lit((t - 1e-9) / (1 + t)) * (F.col("l_n") + F.col("r_n"))
+    cands = joined.filter(enough & can_reach("l_n", "r_n", t)).select("id1", "id2", F.col("l_n").alias("n1"), F.col("r_n").alias("n2")).distinct()
+    with_shingles = reps.filter(F.length("text") >= k).select(F.col("doc_id").alias("rep"))
+    return members.join(with_shingles, "rep"), close_reps(cands, reps, k, max_distance)
 
 
 def exact_similarity_join(docs: DataFrame, k: int = 8, max_distance: float = 0.2,

@@ -15,7 +15,7 @@ from tablestats.operators import similarity as sim
 from tablestats.operators import table, text
 from tablestats.operators.graph import connected_components
 from tablestats.sources.tables import read_table
-from tablestats.sources.workspace import new_work_dir
+from tablestats.sources.workspace import new_work_dir, saved_table
 
 K_CORPUS = 8
 K_VOCAB = 2
@@ -174,12 +174,7 @@ def lsh_tuning_curve(spark, data_dir):
 
 def lsh_walkthrough(spark, data_dir):
     """Candidates of the banded walk-through with exact and estimated similarity."""
-    docs = documents(spark, data_dir)
-    cands = sim.lsh_candidates(docs, K_CORPUS, N_HASHES, N_BANDS, SEED)
-    sigs = sim.minhash_signatures(docs, K_CORPUS, N_HASHES, SEED)
-    exact = sim.jaccard_exact(cands, docs, K_CORPUS)
-    est = sim.jaccard_from_signatures(cands, sigs)
-    return exact.join(est, ["id1", "id2"]).select("id1", "id2", "jaccard", "est_positional", "est_set")
+    return sim.lsh_scores(articles(spark, data_dir), K_CORPUS, N_HASHES, N_BANDS, SEED)
 
 
 # ---------------------------------------------------------------- corpus-wide near duplicates
@@ -200,29 +195,24 @@ def corpus_near_duplicates(spark, data_dir, out_dir: str | None = None):
 
 def lsh_recall_check(spark, data_dir):
     """Share of the exact near-duplicate pairs that the 20-hash, 10-band LSH step finds."""
-    docs = articles(spark, data_dir)
-    wanted = sim.exact_similarity_join(docs, K_CORPUS, MAX_DISTANCE).select("id1", "id2")
-    found = sim.lsh_candidates(docs, K_CORPUS, N_HASHES, N_BANDS, SEED)
-    marked = wanted.join(found.withColumn("_found", F.lit(True)), ["id1", "id2"], "left")
-    counts = marked.agg(F.count(F.lit(1)).alias("wanted"), F.count_if(F.col("_found")).alias("found"))
-    return counts.select("wanted", "found",
-                         F.try_divide(F.col("found").cast("double"), F.col("wanted").cast("double")).alias("recall"))
+    return sim.lsh_recall(articles(spark, data_dir), K_CORPUS, N_HASHES, N_BANDS, MAX_DISTANCE, SEED)
+
 
+def _near_duplicate_components(docs):
+    """``doc_id, component`` of every document with a shingle; component = smallest linked id.
 
-def _near_duplicate_components(spark, data_dir, docs):
+    Links join distinct texts only; copies take the component of their text.
+    """
     members, rep_pairs = sim.prefix_filter_reps(docs, K_CORPUS, MAX_DISTANCE)
-    edges = rep_pairs.select(F.col("r1").alias("src"), F.col("r2").alias("dst")).unionByName(
-        members.filter(F.col("doc_id") != F.col("rep")).select(F.col("doc_id").alias("src"), F.col("rep").alias("dst"))
-    )
-    return connected_components(edges, "src", "dst")
+    linked = connected_components(rep_pairs, "r1", "r2").withColumnRenamed("vertex", "rep")
+    return members.join(linked, "rep", "left").select("doc_id", F.coalesce("component", "rep").alias("component"))
 
 
 def near_duplicate_clusters(spark, data_dir):
     """Connected components of the near-duplicate links, for components of two or more."""
-    comp = _near_duplicate_components(spark, data_dir, articles(spark, data_dir))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comp.join(sizes, "component").select(
-        F.col("vertex").alias("doc_id"), F.col("component").alias("cluster_id"), "cluster_size")
+    comp = saved_table(_near_duplicate_components(articles(spark, data_dir)), "components")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")).filter(F.col("cluster_size") > 1)
+    return comp.join(sizes, "component").select("doc_id", F.col("component").alias("cluster_id"), "cluster_size")
 
 
 def corpus_dedup_keep_first(spark, data_dir, out_dir: str | None = None):
@@ -233,13 +223,10 @@ def corpus_dedup_keep_first(spark, data_dir, out_dir: str | None = None):
     """
     out_dir = out_dir or new_work_dir(spark, "corpus_dedup")
     docs = table.one_per_key(articles(spark, data_dir), ["doc_id"]).filter(F.col("text").isNotNull())
-    comp = _near_duplicate_components(spark, data_dir, docs)
-    labelled = docs.join(comp.select(F.col("vertex").alias("doc_id"), "component"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    firsts = labelled.groupBy("component").agg(
-        F.min(F.struct("uploaded_at", "doc_id")).alias("_first"), F.count(F.lit(1)).alias("_size"))
-    kept = labelled.join(firsts, "component").filter(F.col("doc_id") == F.col("_first.doc_id"))
-    out = kept.select("doc_id", "file_path", "uploaded_at", (F.col("_size") - 1).alias("dropped"), "text")
+    labelled = docs.select("doc_id", "uploaded_at").join(_near_duplicate_components(docs), "doc_id", "left")
+    firsts = labelled.groupBy(F.coalesce("component", "doc_id")).agg(
+        F.min(F.struct("uploaded_at", "doc_id")).alias("first"), (F.count(F.lit(1)) - 1).alias("dropped"))
+    out = docs.join(firsts.select("first.doc_id", "dropped"), "doc_id").select("doc_id", "file_path", "uploaded_at", "dropped", "text")
     out.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir).select("doc_id", "file_path", "uploaded_at", "dropped")
 

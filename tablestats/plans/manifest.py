@@ -1,15 +1,13 @@
-"""Applying the passenger change feed to the manifest.
+"""The passenger manifest, kept up to date by a feed of changes.
 
-The merged manifest is written as a new table version under a job folder; the previous
-version is never modified, so a failed run leaves nothing half-written and a rerun over the
-same inputs produces the same table.
+The manifest is one table at a fixed path.  Each run merges the feed into it in place; updates
+that were delivered or merged before change nothing.
 """
 
 from __future__ import annotations
 
-
 from tablestats.operators import table
-from tablestats.operators.changes import apply_changes, latest_changes
+from tablestats.operators.changes import KeyedTable, latest_changes
 from tablestats.sources.tables import read_table
 from tablestats.sources.workspace import new_work_dir
 
@@ -19,19 +17,27 @@ UPDATE_VALUES = ["survived", "Pclass", "sex", "age", "Fare", "Embarked"]
 UPDATE_ORDER = ["recorded_at", "update_id"]
 
 
-def merged_manifest(base, updates):
-    """The manifest after the whole feed; duplicate deliveries of an update change nothing."""
-    changes = latest_changes(updates, "PassengerId", UPDATE_ORDER, UPDATE_VALUES)
-    return apply_changes(base, changes, "PassengerId", UPDATE_ORDER, UPDATE_VALUES, PASSENGER_COLUMNS)
+def manifest_table(spark, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, "PassengerId", PASSENGER_COLUMNS)
+
+
+def create_manifest(spark, data_dir, path: str) -> KeyedTable:
+    """A new manifest at ``path`` with the passengers of a data folder."""
+    manifest = manifest_table(spark, path)
+    manifest.create(table.one_per_key(read_table(spark, data_dir, "passengers"), ["PassengerId"]))
+    return manifest
+
+
+def merge_updates(manifest: KeyedTable, updates) -> None:
+    """Merge a table of updates into the manifest."""
+    manifest.merge(latest_changes(updates, "PassengerId", UPDATE_ORDER, UPDATE_VALUES), UPDATE_ORDER, UPDATE_VALUES)
 
 
-def manifest_upsert(spark, data_dir, out_dir: str | None = None):
-    """Merge the change feed into the manifest and write the result as a new table version."""
-    out_dir = out_dir or new_work_dir(spark, "manifest")
-    base = table.one_per_key(read_table(spark, data_dir, "passengers"), ["PassengerId"]).select(*PASSENGER_COLUMNS)
-    updates = read_table(spark, data_dir, "manifest_updates")
-    merged_manifest(base, updates).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+def manifest_upsert(spark, data_dir, path: str | None = None):
+    """Merge the change feed into the manifest at ``path``, or into a new one, and return its rows."""
+    manifest = manifest_table(spark, path) if path else create_manifest(spark, data_dir, new_work_dir(spark, "manifest"))
+    merge_updates(manifest, read_table(spark, data_dir, "manifest_updates"))
+    return manifest.rows()
 
 
 MANIFEST_UPSERT_SQL = """

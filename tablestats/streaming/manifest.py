@@ -3,45 +3,23 @@
 Per passenger the stream keeps two commutative aggregates in its state: the greatest update
 by ``(recorded_at, update_id)`` and the smallest delete.  Arrival order therefore cannot
 matter: an older update arriving after a newer one changes neither, and a redelivered update
-is a no-op.  Each micro-batch upserts the final rows of the passengers it touched into the
-batch folder of its id (merge-on-read); :func:`current_manifest` overlays the latest row of
-every touched passenger on the starting manifest.
+is a no-op.  Each micro-batch merges the passengers it touched into the manifest in place; a
+batch that is repeated after a restart leaves the table as it is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tablestats.operators.changes import apply_changes
-from tablestats.streaming.common import latest_per_key, read_batches, run_to_completion, write_batch
+from tablestats.operators.changes import KeyedTable, latest_changes
+from tablestats.streaming.common import run_to_completion
 
-KEY = "PassengerId"
 
-
-def merge_manifest_stream(base: DataFrame, updates: DataFrame, out_dir: str, checkpoint: str,
-                          order, values, columns):
-    """Run the merge until the feed is drained; ``base`` is the starting manifest."""
-    order_cols = [F.col(o) for o in order]
-    last = F.max(F.struct(*order_cols, F.col("op").alias("op"), *[F.col(v).alias(v) for v in values])).alias("last")
-    first_delete = F.min(F.when(F.col("op") == "delete", F.struct(*order_cols))).alias("first_delete")
-    state = updates.groupBy(KEY).agg(last, first_delete)
+def merge_manifest_stream(manifest: KeyedTable, updates: DataFrame, checkpoint: str, order, values):
+    """Merge all updates that have arrived into the table."""
+    state = latest_changes(updates, manifest.key, order, values)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        touched = base.join(batch.select(KEY), KEY, "left_semi")
-        merged = apply_changes(touched, batch, KEY, order, values, columns)
-        rows = batch.select(KEY).join(merged.withColumn("_present", F.lit(True)), KEY, "left")
-        rows = rows.select(*columns, F.coalesce("_present", F.lit(False)).alias("present"))
-        write_batch(rows, out_dir, batch_id)
+        manifest.merge(batch, order, values)
 
     return run_to_completion(state.writeStream.outputMode("update").foreachBatch(sink), checkpoint)
-
-
-def current_manifest(spark: SparkSession, base: DataFrame, out_dir: str, columns) -> DataFrame:
-    """The manifest now: the latest written row of every touched passenger over ``base``."""
-    changes = read_batches(spark, out_dir)
-    if changes is None:
-        return base.select(*columns)
-    latest = latest_per_key(changes, [KEY])
-    untouched = base.join(latest.select(KEY), KEY, "left_anti").select(*columns)
-    return untouched.unionByName(latest.filter("present").select(*columns))

@@ -235,7 +235,7 @@ def test_change_feed_merge(spark):
         (5, 4, 1, "upsert", 40), (5, 4, 1, "upsert", 40), (6, 1, 3, "delete", None),
     ], "update_id bigint, k bigint, t int, op string, v int")
     ch = latest_changes(upd, "k", ["t", "update_id"], ["v"])
-    got = {r["k"]: (r["name"], r["v"]) for r in apply_changes(base, ch, "k", ["t", "update_id"], ["v"], ["k", "name", "v"]).collect()}
+    got = {r["k"]: (r["name"], r["v"]) for r in apply_changes(base, ch, "k", ["t", "update_id"], ["v"], ["k", "name", "v"]).filter("present").collect()}
     assert got == {2: (None, 21), 3: ("c", 35), 4: (None, 40)}
 
 

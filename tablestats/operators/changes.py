@@ -58,7 +58,9 @@ class KeyedTable:
     Rows lie in ``parts`` folders by a hash of their key, and a merge rewrites only the folders of
     keys that it changes.  Deleted keys stay as rows that are not present, so a merge never has to
     empty a folder.  Merging the same changes again leaves the table as it is, so a run that
-    was stopped is simply repeated.  One job at a time may merge.
+    stopped while it computed is simply repeated.  Folders are replaced one after another at the
+    end; if the driver is lost in that moment, a missing folder has to be restored from the merged
+    rows in the work folder.  One job at a time may merge.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, columns: Sequence[str], parts: int = 64):

@@ -1,122 +1,176 @@
 """Text quality by the perplexity of an n-gram model of trusted text.
 
-An interpolated modified Kneser-Ney model over characters learns what trusted text looks like.
-Characters that are frequent in it are symbols of their own and all others share one, so the
-tables of counts and of probabilities have a fixed largest size, which every task can hold.  A
-text is rejected when its perplexity lies outside what nearly all trusted texts of its language
-have.
+An interpolated modified Kneser-Ney model over characters learns what trusted text looks like.  A
+text is rejected when its perplexity is above what nearly all trusted texts of its language have.
+
+The tables of counts grow with the corpus, so no task holds them whole.  The model is a table cut
+into shards, and documents lie in blocks.  A block asks every shard once for all its distinct
+n-grams; the shards answer with their probabilities, and the block scores its texts with them.
+
+An n-gram is one 64-bit integer: a leading 1, then ``BITS`` bits a character.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablestats.llm.letters import CODE_POINTS, code_points
+from tablestats.llm.letters import code_points
 from tablestats.llm.rows import hinted, pack, short_batches, unpack
+from tablestats.sources.workspace import saved_table
+
+#: Characters of an n-gram, and bits of each; code points with the same last bits are one symbol.
+ORDER, BITS = 4, 15
+#: UTF-8 bytes of text in a block, on average.
+BLOCK_BYTES = 16_000_000
+#: One trusted text in this many is not learned from, but sets the limits.
+HELD_OUT = 5
+#: n-grams are dealt to shards by their remainder of this prime.
+_PRIME = 1_000_000_007
 
-#: Symbols: 0 stands before and after the text, 1 for any rare character.
-SYMBOLS = 128
 
+def grams(text: str) -> np.ndarray:
+    """The n-gram that ends at each character of the text, and the one at its end."""
+    symbols = np.zeros(ORDER + (n := len(codes := code_points(text))), np.int64)
+    symbols[ORDER - 1 : -1] = codes & ((1 << BITS) - 1)
+    out = np.ones(n + 1, np.int64)
+    for i in range(ORDER):
+        out = out << BITS | symbols[i : i + n + 1]
+    return out
 
-def _character_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    found = np.zeros(CODE_POINTS, np.int64)
-    for batch in batches:
-        for text in batch["text"]:
-            part = np.bincount(code_points(text))
-            found[: len(part)] += part
-    yield pd.DataFrame({"code": np.flatnonzero(found), "n": found[found > 0]})
 
+def last_symbols(gram: np.ndarray, k: int) -> np.ndarray:
+    """The n-grams of the last ``k`` characters."""
+    return gram & ((1 << BITS * k) - 1) | 1 << BITS * k
 
-def frequent_characters(texts: DataFrame) -> np.ndarray:
-    """A table from code points to symbols, learned from the column ``text``."""
-    counts = texts.mapInPandas(_character_counts, "code int, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
-    table = np.ones(CODE_POINTS, np.uint32)
-    for symbol, r in enumerate(counts.orderBy(F.desc("n"), "code").limit(SYMBOLS - 2).collect()):
-        table[r.code] = symbol + 2
-    return table
 
+def distinct_grams(texts: Iterator[str], together: int = 2_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams of all texts, ascending, and how often each occurs."""
+    found, counts, waiting, size = np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
 
-def trigrams(text: str, symbols: np.ndarray) -> np.ndarray:
-    """Number of the trigram that ends at each character, and at the end of the text."""
-    s = np.concatenate(([0, 0], symbols[code_points(text)], [0])).astype(np.int32)
-    return (s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:]
+    def merge() -> tuple[np.ndarray, np.ndarray]:
+        new, n = np.unique(np.concatenate(waiting), return_counts=True) if waiting else (found[:0], counts[:0])
+        both, where = np.unique(np.concatenate([found, new]), return_inverse=True)
+        return both, np.bincount(where, np.concatenate([counts, n]), len(both)).astype(np.int64)
 
+    for text in texts:
+        waiting.append(grams(text))
+        size += len(waiting[-1])
+        if size > together:
+            (found, counts), waiting, size = merge(), [], 0
+    return merge()
 
-def trigram_table(texts: DataFrame, symbols: np.ndarray) -> DataFrame:
-    """``gram, n``: how often each trigram occurs in all texts, counted per task before the shuffle."""
-    shared = texts.sparkSession.sparkContext.broadcast(symbols)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = np.zeros(SYMBOLS**3, np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                grams = trigrams(text, shared.value)
-                if len(grams) > 100_000:
-                    found += np.bincount(grams, minlength=SYMBOLS**3)
-                else:
-                    np.add.at(found, grams, 1)
-        yield pd.DataFrame({"gram": np.flatnonzero(found), "n": found[found > 0]})
+def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    gram, n = distinct_grams(text for batch in batches for text in batch["text"])
+    yield pd.DataFrame({"gram": gram, "n": n})
 
-    return texts.mapInPandas(count, "gram int, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
 
+def discounts(ones: int, twos: int, threes: int, fours: int) -> list[float]:
+    """The discounts of modified Kneser-Ney for counts of 0, 1, 2 and 3 or more, from how many n-grams have each count."""
+    if not (ones and twos and threes):
+        return [0.0, 0.5, 0.75, 0.9]  # too few counts to estimate them
+    y = ones / (ones + 2 * twos)
+    found = [1 - 2 * y * twos / ones, 2 - 3 * y * threes / twos, 3 - 4 * y * fours / threes]
+    return [0.0, *(min(max(d, 0.05), i + 0.95) for i, d in enumerate(found))]
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """The discounts of modified Kneser-Ney for counts of 0, 1, 2 and 3 or more."""
-    n1, n2, n3, n4 = (float((counts == i).sum()) for i in (1, 2, 3, 4))
-    if not (n1 and n2 and n3):
-        return np.array([0.0, 0.5, 0.75, 0.9])  # too few counts to estimate them
-    y = n1 / (n1 + 2 * n2)
-    found = np.array([0.0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3])
-    return np.clip(found, [0, 0.05, 0.05, 0.05], [0, 0.95, 1.95, 2.95])
 
+def kneser_ney(texts: DataFrame) -> DataFrame:
+    """``gram, share, rest``: the model of the column ``text``, with n-grams of all orders.
+
+    ``share`` is the discounted share that the last character has after those before it, and
+    ``rest`` what discounts left, after this n-gram, to the model one order lower.  Below the
+    highest order an n-gram counts the different characters seen before it.
+    """
+    level = texts.mapInPandas(_count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    seen = level = saved_table(level.withColumn("k", F.lit(ORDER)), "grams")
+    for k in range(ORDER - 1, 0, -1):
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << BITS * k) - 1)).bitwiseOR(F.lit(1 << BITS * k))
+        level = level.groupBy(shorter.alias("gram")).agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.lit(k))
+        seen = seen.unionByName(level)
+    seen = saved_table(seen, "all-grams")
+    rare = {r.k: discounts(*r[1:]) for r in seen.groupBy("k").agg(*[F.count_if(F.col("n") == i) for i in (1, 2, 3, 4)]).collect()}
+    table = F.array(*[F.array(*[F.lit(d) for d in rare.get(k, [0.0] * 4)]) for k in range(1, ORDER + 1)])
+    off = F.element_at(F.element_at(table, F.col("k")), F.least(F.col("n"), F.lit(3)).cast("int") + 1)
+    seen = seen.withColumns({"off": off, "context": F.shiftright("gram", BITS)})
+    contexts = seen.groupBy("context").agg(F.sum("n").alias("total"), F.sum("off").alias("taken"))
+    shares = seen.join(contexts, "context").select("gram", ((F.col("n") - F.col("off")) / F.col("total")).alias("share"), F.lit(None).cast("double").alias("rest"))
+    rests = contexts.select(F.col("context").alias("gram"), F.lit(None).cast("double").alias("share"), (F.col("taken") / F.col("total")).alias("rest"))
+    return shares.unionByName(rests).groupBy("gram").agg(F.coalesce(F.max("share"), F.lit(0.0)).alias("share"), F.coalesce(F.max("rest"), F.lit(1.0)).alias("rest"))
+
+
+def log_probabilities(gram: np.ndarray, known: np.ndarray, share: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Log probability of the last character of each n-gram, from the model's values for ``known``, ascending.
+
+    ``known`` holds the n-grams with all their shorter forms (see ``needed``).
+    """
+    chance = np.full(len(gram), 0.5**BITS)
+    for k in range(1, ORDER + 1):
+        short = last_symbols(gram, k)
+        chance = share[np.searchsorted(known, short)] + rest[np.searchsorted(known, short >> BITS)] * chance
+    return np.log(chance)
 
-def _interpolated(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Discounted shares of the last axis, with what was taken off spread as the lower order says."""
-    off = discounts(counts)[np.minimum(counts, 3).astype(int)]
-    total = counts.sum(axis=-1, keepdims=True)
-    seen = total > 0
-    spread = np.where(seen, off.sum(axis=-1, keepdims=True) / np.maximum(total, 1), 1.0)
-    return (counts - off) / np.maximum(total, 1) + spread * lower
 
+def needed(gram: np.ndarray) -> np.ndarray:
+    """All n-grams whose values the probabilities of ``gram`` depend on, ascending."""
+    short = [np.unique(last_symbols(gram, k)) for k in range(1, ORDER + 1)]
+    return np.unique(np.concatenate(short + [s >> BITS for s in short]))
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Log probability of the last symbol of every trigram, from an array of counts with three axes."""
-    before_pair = (counts > 0).sum(axis=0)  # in how many contexts a pair occurs
-    before_one = (before_pair > 0).sum(axis=0)
-    one = _interpolated(before_one, np.full(len(before_one), 1 / len(before_one)))
-    two = _interpolated(before_pair, one[None, :])
-    return np.log(_interpolated(counts, two[None, :, :])).astype(np.float32)
 
+def _ask(shards: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """For ``applyInPandas``: one row a shard with the n-grams that a block needs from it."""
 
-class QualityModel:
-    """Symbols and log probabilities, sent to the executors once."""
+    def ask(block: pd.DataFrame) -> pd.DataFrame:
+        gram = needed(distinct_grams(block["text"])[0])
+        shard = gram % _PRIME % shards
+        gram = gram[np.argsort(shard, kind="stable")]
+        parts = np.split(gram, np.cumsum(np.bincount(shard, minlength=shards))[:-1])
+        asked = [(i, p.tobytes()) for i, p in enumerate(parts) if len(p)]
+        return pd.DataFrame(asked, columns=["shard", "grams"]).assign(block=block["block"].iloc[0])
 
-    def __init__(self, trusted: DataFrame):
-        """Learn from the column ``text`` of all rows of ``trusted``; NULL texts are skipped."""
-        texts = short_batches(trusted).select("text").filter("text is not null")
-        self.symbols = frequent_characters(texts)
-        counts = np.zeros(SYMBOLS**3, np.int64)
-        rows = trigram_table(texts, self.symbols).toPandas()
-        counts[rows["gram"].to_numpy(int)] = rows["n"].to_numpy()
-        context = trusted.sparkSession.sparkContext
-        self.shared = context.broadcast((self.symbols, kneser_ney(counts.reshape((SYMBOLS,) * 3)).ravel()))
+    return ask
 
-    def surprise(self, text: Column) -> Column:
-        """Mean negative log probability of a character in the whole text; NULL for a NULL text."""
-        shared = self.shared
 
-        @F.pandas_udf("double")
-        def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            symbols, logs = shared.value
-            for texts in batches:
-                yield pd.Series([None if t is None else -float(logs[trigrams(t, symbols)].mean(dtype=float)) for t in texts], dtype=float)
+def _answer(asked: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    """For a cogroup by shard: the values of all n-grams asked for; those never seen have share 0 and rest 1."""
+    model = model.sort_values("gram")
+    gram = np.append(model["gram"].to_numpy(np.int64), np.iinfo(np.int64).max)
+    values = np.append(model[["share", "rest"]].to_numpy(np.float32), np.float32([[0, 1]]), axis=0)
+    answers = []
+    for raw in asked["grams"]:
+        wanted = np.frombuffer(raw, np.int64)
+        at = np.searchsorted(gram, wanted)
+        answers.append(values[np.where(gram[at] == wanted, at, len(gram) - 1)].tobytes())
+    return pd.DataFrame({"block": asked["block"], "grams": asked["grams"], "values": answers})
 
-        return score(text)
+
+def _score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+    """For a cogroup by block: the mean negative log probability of a character in each text."""
+    known = np.frombuffer(b"".join(answers["grams"]), np.int64)
+    values = np.frombuffer(b"".join(answers["values"]), np.float32).reshape(-1, 2)
+    order = np.argsort(known)
+    known, values = known[order], values[order].astype(float)
+    whole = known[known >> BITS * ORDER == 1]
+    logs = log_probabilities(whole, known, values[:, 0], values[:, 1])
+    return pd.DataFrame({"mark": block["mark"], "surprise": [-logs[np.searchsorted(whole, grams(t))].mean() for t in block["text"]]})
+
+
+def surprises(texts: DataFrame, model: DataFrame) -> DataFrame:
+    """``mark, surprise`` of every row of ``mark, text``: the mean negative log probability of a character.
+
+    ``texts`` has no NULL.  It is shuffled once: Spark reuses that exchange for the second use.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // BLOCK_BYTES
+    blocks = texts.select("mark", "text", F.pmod(F.xxhash64("mark"), F.lit(parts)).cast("int").alias("block"))
+    asked = blocks.groupBy("block").applyInPandas(_ask(parts), "shard int, grams binary, block int")
+    shards = model.withColumn("shard", (F.col("gram") % F.lit(_PRIME) % F.lit(parts)).cast("int"))
+    answers = asked.groupBy("shard").cogroup(shards.groupBy("shard")).applyInPandas(_answer, "block int, grams binary, values binary")
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_score, "mark string, surprise double")
 
 
 def surprise_floor(surprise: Column, text: Column) -> Column:
@@ -129,7 +183,7 @@ def surprise_floor(surprise: Column, text: Column) -> Column:
 
 
 def quality_limits(trusted: DataFrame, share: float = 0.999, margin: float = 1.05) -> DataFrame:
-    """``lang, limit`` from ``lang, floor`` of the trusted texts: the largest accepted floor.
+    """``lang, limit`` from ``lang, floor`` of trusted texts: the largest accepted floor.
 
     It is the given quantile of the language, with a margin.  The row with a NULL ``lang`` holds
     the limit over all trusted texts, for languages without any.
@@ -143,23 +197,27 @@ def quality_limits(trusted: DataFrame, share: float = 0.999, margin: float = 1.0
 def judge_quality(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """Every row of ``docs`` with ``perplexity, perplexity_limit, accepted``.
 
-    The documents whose key is in ``trusted_ids`` are the trusted text.  A text is accepted if the
-    floor of its surprise is within its language's limit.  The limit is given as the perplexity at
-    which a text of that length is rejected.  NULL and empty texts are rejected; without trusted
-    text nothing is.  Added columns replace input columns of the same name.
+    The documents whose key is in ``trusted_ids`` are the trusted text.  The model learns from four
+    fifths of them, and the others set the limits.  A text is accepted if the floor of its surprise
+    is within its language's limit.  The limit is given as the perplexity at which a text of that
+    length is rejected.  NULL and empty texts are rejected; without trusted text nothing is.  Added
+    columns replace input columns of the same name.
     """
-    ids = trusted_ids.select(F.col(f"`{key}`").alias("key")).filter("key is not null").distinct()
-    rows = pack(docs, key=F.col(f"`{key}`"), text=F.col("text"), lang=F.col("lang"))
-    trusted = rows.select("key", "text", "lang").join(hinted(ids), "key", "left_semi")
-    model = QualityModel(trusted)
-    surprise = model.surprise(F.col("text"))
-    limits = quality_limits(trusted.select("lang", "text", surprise.alias("s")).select("lang", surprise_floor(F.col("s"), F.col("text")).alias("floor")))
+    ids = hinted(trusted_ids.select(F.col(f"`{key}`").alias("key")).filter("key is not null").distinct())
+    mark = F.md5(F.concat_ws(" ", F.length("text"), F.col("text"), F.col(f"`{key}`").cast("string")))
+    rows = pack(short_batches(docs), key=F.col(f"`{key}`"), text=F.col("text"), lang=F.col("lang"), mark=mark)
+    texts = rows.select("key", "mark", "text", "lang").filter("text is not null")
+    trusted, held_out = texts.join(ids, "key", "left_semi"), F.pmod(F.xxhash64("key"), F.lit(HELD_OUT)) == 0
+    found = surprises(texts.select("mark", "text"), kneser_ney(trusted.filter(~held_out).select("text")))
+    found = saved_table(found, "surprises").groupBy("mark").agg(F.min("surprise").alias("s"))
+    found = hinted(saved_table(found, "scores"))
+    limits = quality_limits(trusted.filter(held_out).join(found, "mark").select("lang", surprise_floor(F.col("s"), F.col("text")).alias("floor")))
     by_lang = {r.lang: r.limit for r in limits.collect()}
     limit = F.lit(by_lang.pop(None, None)).cast("double")
     if by_lang:
         pairs = [F.lit(x) for lang, value in sorted(by_lang.items()) for x in (lang, value)]
         limit = F.coalesce(F.try_element_at(F.create_map(*pairs), F.col("lang")), limit)
-    scored = rows.withColumn("s", surprise).withColumn("limit", limit)
+    scored = rows.join(found, "mark", "left").withColumn("limit", limit)
     within = F.col("limit").isNull() | (surprise_floor(F.col("s"), F.col("text")) <= F.col("limit"))
     scored = scored.withColumns({
         "perplexity": F.exp("s"), "accepted": F.coalesce((F.length("text") > 0) & within, F.lit(False)),

@@ -1,4 +1,6 @@
 import random
+from collections import Counter
+from unittest import mock
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -6,7 +8,8 @@ from pyspark.sql import functions as F
 from tablestats.llm.fingerprints import compared_fingerprints, gram_hashes, winnow
 from tablestats.llm.language import fit_languages, predicted_language
 from tablestats.llm.letters import code_points
-from tablestats.llm.quality import discounts, judge_quality, kneser_ney
+from tablestats.llm.quality import BITS, ORDER, discounts, grams, judge_quality, kneser_ney, log_probabilities, needed, surprises
+from tablestats.sources.workspace import saved_table
 
 # Made-up words of two made-up languages.
 NORTH, SOUTH = ["skog", "fjell", "vinter", "berg", "ski", "isfjord"], ["solana", "marea", "playa", "arena", "calor", "oliva"]
@@ -33,14 +36,54 @@ def test_no_labels_no_language(spark):
     assert docs.select(predicted_language(fit_languages(docs), F.col("text")).alias("p")).first().p.lang_pred == "und"
 
 
-def test_probabilities_sum_to_one():
-    rng = np.random.default_rng(0)
-    counts = rng.poisson(0.7, (12, 12, 12)) * (rng.random((12, 12, 12)) < 0.4)
-    counts[3] = 0  # a context never seen
-    logs = kneser_ney(counts)
-    assert np.allclose(np.exp(logs.astype(float)).sum(axis=2), 1, atol=1e-5)
-    assert (discounts(counts)[1:] > 0).all()
-    assert np.allclose(np.exp(kneser_ney(np.zeros((4, 4, 4), int))), 0.25)
+def test_probabilities_match_the_formula(spark):
+    """The sharded model against interpolated Kneser-Ney written out over dictionaries."""
+    texts = [*sentences(NORTH, 12, 8), "", "ф"]
+    padded = ["\0" * (ORDER - 1) + t + "\0" for t in texts]
+    counts = {ORDER: Counter(p[i : i + ORDER] for p in padded for i in range(len(p) - ORDER + 1))}
+    for k in range(ORDER - 1, 0, -1):
+        counts[k] = Counter(g[1:] for g in counts[k + 1])
+    off = {k: discounts(*[sum(n == i for n in c.values()) for i in (1, 2, 3, 4)]) for k, c in counts.items()}
+
+    def chance(gram):
+        if not gram:
+            return 0.5**BITS
+        k, after = len(gram), {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return chance(gram[1:])
+        n, total = after.get(gram, 0), sum(after.values())
+        return (n - off[k][min(n, 3)] + sum(off[k][min(m, 3)] for m in after.values()) * chance(gram[1:])) / total
+
+    tested = [*texts, "isfjell &&", "щ"]
+    want = []
+    for t in tested:
+        p = "\0" * (ORDER - 1) + t + "\0"
+        want.append(-np.mean([np.log(chance(p[i : i + ORDER])) for i in range(len(p) - ORDER + 1)]))
+    model = kneser_ney(spark.createDataFrame([(t,) for t in texts], "text string"))
+    got = dict(surprises(spark.createDataFrame([(str(i), t) for i, t in enumerate(tested)], "mark string, text string"), model).collect())
+    assert np.allclose([got[str(i)] for i in range(len(tested))], want, rtol=1e-5)
+
+
+def test_probabilities_sum_to_one(spark):
+    rows = kneser_ney(spark.createDataFrame([(t,) for t in sentences(SOUTH, 20, 9)], "text string")).toPandas()
+    values = {r.gram: (r.share, r.rest) for r in rows.itertuples()}
+    for before in ("mar", "qqq", "\0\0\0"):
+        every = (grams(before)[ORDER - 2] & ((1 << BITS * (ORDER - 1)) - 1) | 1 << BITS * (ORDER - 1)) << BITS | np.arange(1 << BITS)
+        known = needed(every)
+        share, rest = np.array([values.get(g, (0, 1)) for g in known.tolist()]).T
+        assert np.isclose(np.exp(log_probabilities(every, known, share, rest)).sum(), 1)
+
+
+def test_texts_are_shuffled_once(spark):
+    """Both uses of the texts read one exchange, and blocks and shards do not change the result."""
+    texts = spark.createDataFrame([(str(i), t) for i, t in enumerate(sentences(NORTH, 60, 10))], "mark string, text string")
+    model = saved_table(kneser_ney(texts), "model")
+    whole = surprises(texts, model)
+    rows = dict(whole.collect())
+    assert "ReusedExchange" in whole._jdf.queryExecution().executedPlan().toString()
+    with mock.patch("tablestats.llm.quality.BLOCK_BYTES", 1000):
+        cut = dict(surprises(texts, model).collect())
+    assert len(cut) == 60 and all(np.isclose(cut[m], rows[m]) for m in rows)
 
 
 def test_quality_keeps_clean_text(spark):

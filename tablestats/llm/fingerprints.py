@@ -3,6 +3,7 @@
 Of the rolling hashes of all k-grams, the smallest in every window of ``w`` neighbours is kept
 with its position; of equal ones the rightmost.  Any passage of at least ``k + w - 1`` characters
 that two texts share leaves at least one common hash in both, and nothing shorter than ``k`` does.
+By default that is any passage of 15 characters, so that texts of a few words can be alike too.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def gram_hashes(codes: np.ndarray, k: int) -> np.ndarray:
     return out >> np.uint64(32)
 
 
-def winnow(text: str, k: int = 32, w: int = 100) -> tuple[np.ndarray, np.ndarray]:
+def winnow(text: str, k: int = 8, w: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """The kept hashes and their positions, in order of position.
 
     A text of fewer than ``k`` characters has one k-gram, itself, and the empty text none.  A text
@@ -75,7 +76,7 @@ def as_text(hashes: np.ndarray, positions: np.ndarray) -> str:
     return np.column_stack([hashes, positions]).astype(">u4").tobytes().hex()
 
 
-def compared_fingerprints(texts: Column, k: int = 32, w: int = 100) -> Column:
+def compared_fingerprints(texts: Column, k: int = 8, w: int = 8) -> Column:
     """For an array of texts a struct of two arrays: their ``fingerprints`` and ``likeness``.
 
     ``likeness`` compares each fingerprint with the first text's.  Equal texts have equal

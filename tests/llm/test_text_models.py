@@ -5,7 +5,7 @@ from unittest import mock
 import numpy as np
 from pyspark.sql import functions as F
 
-from tablestats.llm.fingerprints import compared_fingerprints, gram_hashes, winnow
+from tablestats.llm.fingerprints import compared_fingerprints, gram_hashes, likeness, winnow
 from tablestats.llm.language import fit_languages, predicted_language
 from tablestats.llm.letters import code_points
 from tablestats.llm.quality import BITS, ORDER, discounts, grams, judge_quality, kneser_ney, log_probabilities, needed, surprises
@@ -122,6 +122,15 @@ def test_a_shared_passage_leaves_a_common_hash():
         assert set(winnow(one)[0]) & set(winnow(two)[0])
 
 
+def test_short_texts_stay_like_their_edited_copies():
+    rng = random.Random(4)
+    draw = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    for n in range(23, 200):
+        text = draw(n)
+        edited = text[: n - n // 3] + draw(n // 3)
+        assert likeness(winnow(text)[0], winnow(edited)[0]) > 0
+
+
 def test_compared_fingerprints(spark):
     df = spark.createDataFrame([(["some text", "some text", "other", None],), ([None, "", None, "a"],)], "t array<string>")
     a, b = [r[0] for r in df.select(compared_fingerprints(F.col("t"))).collect()]

@@ -10,6 +10,7 @@ before all blocks of its source were used, and a rerun gives the same mix.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -71,6 +72,15 @@ def permuted(index: np.ndarray, size: int, seed: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def block_quota(source: str | None, blocks: float, seed: int) -> int:
+    """``blocks`` as a whole number: the nearest, but under half a block one with a chance of ``blocks``.
+
+    So sources too small for a block of their own keep their share on average.  The chance is fixed
+    by the source's name and ``seed``.
+    """
+    return max(round(blocks), int(zlib.crc32(f"{seed} {source}".encode()) < blocks * (1 << 32)))
+
+
 def _draws(quota: np.ndarray, shard_blocks: int, seed: int):
     """For ``mapInPandas``: one row a shard and source with the number of blocks drawn."""
     total = int(quota.sum())
@@ -131,7 +141,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     targets = mixing_targets(sizes, weights or cycled_weights(names))
     blocks = np.array([max(1, -(-sizes[s] // block_words)) for s in names], np.int64)
     # A source's last block is short, so a quota counts blocks of the source's mean length.
-    quota = np.array([min(MOST_REPEATS * b, round(targets[s] * b / max(1, sizes[s]))) for s, b in zip(names, blocks)], np.int64)
+    quota = np.array([min(MOST_REPEATS * b, block_quota(s, targets[s] * b / max(1, sizes[s]), seed)) for s, b in zip(names, blocks)], np.int64)
     known = spark.createDataFrame([(i, s, sizes[s], targets[s]) for i, s in enumerate(names)],
                                   f"source_no int, source {docs.schema[source].dataType.simpleString()}, source_size bigint, target double")
     known = F.broadcast(known)  # a row a source, which the driver holds already
@@ -171,4 +181,5 @@ def piece_text(text: Column, pieces: Column) -> Column:
     that the pieces of a whole text put together give the text.
     """
     words = F.regexp_extract_all(text, F.lit(rf"[\x20\x09-\x0D]*{WORD}(?:[\x20\x09-\x0D]+$)?"), F.lit(0))
-    return F.transform(pieces, lambda p: F.array_join(F.slice(words, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), ""))
+    cut = lambda found: F.transform(pieces, lambda p: F.array_join(F.slice(found, (p["first_word"] + 1).cast("int"), p["n_words"].cast("int")), ""))
+    return F.transform(F.array(words), cut)[0]  # the text is split once, not once a piece

@@ -77,6 +77,12 @@ def test_pipeline_over_odd_rows(spark, tmp_path):
     assert empty.count() == 0
 
 
+def test_small_sources_stay_in_the_corpus(spark):
+    rows = [(i, "word " * 1000, "en", f"s{i:02}", 5000) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    assert corpus_pipeline.mix_sources(spark, docs, "").select("source").distinct().count() == 30
+
+
 def test_mixed_sources_come_near_their_targets(spark, sf001):
     rows = jobs.mix_documents(spark, sf001).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
     assert all(abs(r.taken / r.target - 1) < 0.05 for r in rows)

@@ -96,6 +96,12 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mix_sources(df.limit(0)).count() == 0
 
 
+def test_sources_under_half_a_block_keep_their_share(spark):
+    df = spark.createDataFrame([(i, "word " * 40, f"s{i:03}") for i in range(600)], DOCS)
+    taken = Counter(int(r.source[1:]) % 3 for r in mix_sources(df).filter("n_words > 0").select("source").distinct().collect())
+    assert 70 < taken[0] < 130 and taken[1] == taken[2] == 200  # the first third should give half its words
+
+
 def test_pieces_put_together_give_the_text(spark):
     text = "  One two\n three  four\tfive \n"
     df = spark.createDataFrame([(text,)], "text string")

@@ -14,34 +14,24 @@ from pyspark.sql import functions as F
 
 from tablestats.llm.rows import pack, unpack, with_offset
 
-#: Lengths up to this count are told apart exactly, longer ones to one part in this many.
-EXACT_LENGTHS = 2048
 
+def length_histogram(lengths: DataFrame, column: str = "length") -> list[tuple[int, int, int]]:
+    """``(length, rows, sum of lengths)`` of each length, shortest first.
 
-def length_class(length: Column) -> Column:
-    """Class of a length in the histogram: below 2 * EXACT_LENGTHS one class a length, then EXACT_LENGTHS classes a doubling.
-
-    The histogram thus has under 70,000 classes whatever the input, and fits the driver.
+    Different lengths add up to at most all tokens, so there are at most the square root of twice
+    the tokens of them: 100,000 for 5 billion tokens, which the driver holds.
     """
-    step = F.greatest(F.floor(F.log2(F.greatest(length, F.lit(1)) / F.lit(float(EXACT_LENGTHS)))), F.lit(0)).cast("int")
-    width = F.pow(F.lit(2.0), step).cast("bigint")
-    return F.ceil(length / width).cast("bigint") * width
-
-
-def length_histogram(lengths: DataFrame, column: str = "length") -> list[tuple[int, int, int]]:
-    """``(longest length, rows, sum of lengths)`` of each length class, shortest first."""
-    classes = lengths.groupBy(length_class(F.col(column)).alias("class")).agg(
-        F.max(column).alias("longest"), F.count(F.lit(1)).alias("n"), F.sum(column).alias("total"))
-    return sorted((r.longest, r.n, r.total) for r in classes.collect())
+    counts = lengths.groupBy(F.col(column).alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    return sorted((r.length, r.n, r.length * r.n) for r in counts.collect())
 
 
 def bucket_boundaries(histogram: Sequence[tuple[int, int, int]], buckets: int) -> list[int]:
     """At most ``buckets`` boundaries, ascending, with the least possible total padding.
 
-    ``cost[j]`` is the fewest padded tokens that hold the ``j`` shortest classes.  Another bucket
-    from class ``i`` to ``j`` adds ``longest[j] * (rows[j] - rows[i])``.  For fixed ``i`` that is a
+    ``cost[j]`` is the fewest padded tokens that hold the ``j`` shortest lengths.  Another bucket
+    from length ``i`` to ``j`` adds ``longest[j] * (rows[j] - rows[i])``.  For fixed ``i`` that is a
     line in ``longest[j]``, so the best ``i`` comes from a lower envelope, in time linear in the
-    number of classes for each bucket.
+    number of lengths for each bucket.  Whole numbers keep the sums exact at any size.
     """
     if not histogram:
         return []
@@ -50,7 +40,7 @@ def bucket_boundaries(histogram: Sequence[tuple[int, int, int]], buckets: int) -
     for _, n, _ in histogram:
         rows.append(rows[-1] + n)
     m = len(longest)
-    cost = [0.0] + [float("inf")] * m
+    cost = [0] + [float("inf")] * m
     choices = []
     for _ in range(min(buckets, m)):
         lines: list[tuple[float, float, int]] = []  # slope, intercept, i; slopes fall
@@ -67,7 +57,7 @@ def bucket_boundaries(histogram: Sequence[tuple[int, int, int]], buckets: int) -
             if lines:
                 new[j], best[j] = lines[at][0] * x + lines[at][1] + x * rows[j], lines[at][2]
         choices.append(best)
-        cost = [0.0] + new[1:]
+        cost = [0] + new[1:]
     out, j = [], m
     for best in reversed(choices):
         if j:

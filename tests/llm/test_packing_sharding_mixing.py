@@ -27,10 +27,15 @@ def test_boundaries_have_the_least_padding(seed):
         assert len(found) <= buckets and padding(lengths, found) == best
 
 
-def test_histogram_is_exact_for_short_and_close_for_long(spark):
+def test_histogram_is_exact_for_all_lengths(spark):
     df = spark.createDataFrame([(n,) for n in (0, 1, 5, 5, 2048, 2049, 10_000_000, 10_000_001)], "length bigint")
     hist = length_histogram(df)
-    assert [h[:2] for h in hist] == [(0, 1), (1, 1), (5, 2), (2048, 1), (2049, 1), (10_000_001, 2)]
+    assert [h[:2] for h in hist] == [(0, 1), (1, 1), (5, 2), (2048, 1), (2049, 1), (10_000_000, 1), (10_000_001, 1)]
+
+
+def test_long_texts_have_the_least_padding(spark):
+    df = spark.createDataFrame([(i, n) for i, n in enumerate((10_000, 10_001, 10_001, 20_000))], "doc_id bigint, n int")
+    assert {r.padded_length for r in pack_by_length(df, F.col("n"), buckets=3).collect()} == {10_000, 10_001, 20_000}
 
 
 def test_batches_fit_their_budget_and_hold_every_row_once(spark):

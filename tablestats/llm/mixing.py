@@ -132,7 +132,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str | None, float] | None = No
     carries its size, so that documents outside the mix are seen too.  A NULL source is a source
     like any other.  Documents without words, with NULL text too, give no pieces.  Without
     ``weights`` the sources weigh 1, 2, 3, repeating.  The sizes of all sources, one number each,
-    come to the driver; keys should be unique.
+    come to the driver.  Rows with equal keys are mixed like any others, but their pieces cannot be told apart.
     """
     spark = docs.sparkSession
     sized = saved_table(docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{source}`").alias("source"), word_count(F.col(f"`{text}`")).alias("size")), "sizes")

@@ -83,6 +83,13 @@ def test_small_sources_stay_in_the_corpus(spark):
     assert corpus_pipeline.mix_sources(spark, docs, "").select("source").distinct().count() == 30
 
 
+def test_mixing_keeps_rows_with_null_and_repeated_ids(spark):
+    rows = [(None, "a b", "en", "s", 3), (None, "c d e", None, "s", 5), (1, "f g", "en", "s", 3), (1, "f g", "en", "s", 3), (1, "h", "en", "s", 1), (2, "i " * 600, "en", "s", 1200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    words = lambda found: sorted((str(r[0]), str(r[2]), w) for r in found for w in r[1].split())
+    assert words(corpus_pipeline.mix_sources(spark, docs, "").collect()) == words(rows)  # a single source is taken whole
+
+
 def test_mixed_sources_come_near_their_targets(spark, sf001):
     rows = jobs.mix_documents(spark, sf001).groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
     assert all(abs(r.taken / r.target - 1) < 0.05 for r in rows)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablestats.llm import embeddings, language, mixing, near_duplicates, packing, quality, sharding, token_files
+from tablestats.llm import embeddings, language, mixing, near_duplicates, packing, quality, sequences, sharding, token_files, whitening
 from tablestats.llm.rows import word_count
 from tablestats.sources.tables import read_table
 from tablestats.sources.workspace import new_work_dir, saved_table
@@ -69,3 +69,14 @@ def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings along their four leading principal components, each with variance 1."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def pack_token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document's token ids in sequences of 2,048."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return sequences.pack_documents(read_table(spark, data_dir, "documents"), tokenizer)

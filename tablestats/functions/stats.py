@@ -7,6 +7,7 @@ absolute error below 1.5e-7.
 
 from __future__ import annotations
 
+import math
 from statistics import NormalDist
 
 from pyspark.sql import Column
@@ -35,6 +36,23 @@ def chi2_upper_tail_1df(chi2: Column) -> Column:
     return erfc(F.sqrt(chi2 / F.lit(2.0)))
 
 
+def chi2_upper_tail(chi2: Column, dof: Column) -> Column:
+    """P(X >= chi2) for X ~ chi-square(dof), a whole number of degrees of freedom above 0.
+
+    With y = chi2 / 2 it is a sum of exp(-y) * y^s / gamma(s + 1) over s below dof / 2, in steps of 1 from
+    0, or from 1/2 when dof is odd; then erfc(sqrt(y)) is added.  The terms are kept as logarithms, so none
+    overflows.
+    """
+    y, odd = chi2 / F.lit(2.0), dof % 2 == 1
+    first = F.when(odd, F.lit(0.5)).otherwise(F.lit(0.0))
+    start = F.when(odd, F.lit(0.5) * F.ln(y) - F.lit(math.lgamma(1.5))).otherwise(F.lit(0.0)) - y
+    steps = F.filter(F.sequence(F.lit(0), F.floor(dof / 2).cast("int")), lambda i: i + first < dof / 2)
+    empty = F.struct(start.alias("log"), F.lit(0.0).alias("sum"))
+    add = lambda state, i: F.struct((state["log"] + F.ln(y) - F.ln(i + first + 1)).alias("log"), (state["sum"] + F.exp(state["log"])).alias("sum"))
+    total = F.aggregate(steps, empty, add)["sum"] + F.when(odd, erfc(F.sqrt(y))).otherwise(F.lit(0.0))
+    return F.when(chi2 > 0, F.least(total, F.lit(1.0))).when(chi2 == 0, F.lit(1.0))
+
+
 def yates_chi2(a: Column, b: Column, c: Column, d: Column) -> Column:
     """Yates-corrected chi-square of the 2x2 table [[a, b], [c, d]]; NULL if a margin is 0."""
     a, b, c, d = (x.cast("double") for x in (a, b, c, d))

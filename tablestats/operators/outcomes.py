@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablestats.functions.names import col, cols
-from tablestats.functions.stats import chi2_critical_1df, chi2_upper_tail_1df, safe_ratio, yates_chi2
+from tablestats.functions.stats import chi2_critical_1df, chi2_upper_tail, chi2_upper_tail_1df, safe_ratio, yates_chi2
 from tablestats.operators.table import bucket_column
+from tablestats.sources.workspace import saved_table
 
 
 def hit(outcome: str, positive=1) -> Column:
@@ -128,3 +129,28 @@ def chi_square_test(df: DataFrame, outcome: str, group: str, first, second, by:
     counts = contingency_counts(outcome, group, first, second)
     table = df.groupBy(*cols(by)).agg(*counts) if by else df.agg(*counts)
     return with_chi_square(table, alpha)
+
+
+def factor_screen(df: DataFrame, outcome: str, factors: Mapping[str, Column], alpha: float = 0.05) -> DataFrame:
+    """One chi-square test of independence from the outcome per factor: ``factor, n, dof, chi2, p_value, reject``.
+
+    Rows where a factor is NULL are left out of its test only.  Each of r categories has its hits and misses
+    (see :func:`hit`).  With two categories, differences from the expected counts are reduced by up to 0.5
+    (Yates).  With fewer, or without hits or misses, there is no test and the last four columns are NULL.
+
+    One pass counts all factors; rows are combined per category before they are shuffled.
+    """
+    places = F.array(*[F.struct(F.lit(name).alias("factor"), c.cast("string").alias("level")) for name, c in factors.items()])
+    rows = df.select(hit(outcome).alias("hit"), F.explode(places).alias("f")).select("hit", "f.*").filter("level is not null")
+    levels = saved_table(rows.groupBy("factor", "level").agg(F.count(F.lit(1)).alias("size"), F.sum("hit").alias("hits")), "levels")
+    totals = levels.groupBy("factor").agg(F.sum("size").alias("n"), F.sum("hits").alias("all_hits"), F.count(F.lit(1)).alias("r"))
+    share = F.col("all_hits") / F.col("n")
+    off = F.abs(F.col("hits") - F.col("size") * share)  # the same for hits and misses
+    off = F.when(F.col("r") == 2, off - F.least(F.lit(0.5), off)).otherwise(off)
+    tested = levels.join(totals.filter("r > 1 and all_hits > 0 and all_hits < n"), "factor")
+    parts = off * off / (F.col("size") * share * (1 - share))
+    chi2 = tested.groupBy("factor").agg((F.first("r") - 1).cast("int").alias("dof"), F.sum(parts).alias("chi2"))
+    names = df.sparkSession.createDataFrame([(name,) for name in factors], "factor string")
+    all_ = names.join(totals.select("factor", "n"), "factor", "left").join(chi2, "factor", "left")
+    all_ = all_.withColumn("p_value", chi2_upper_tail(F.col("chi2"), F.col("dof")))
+    return all_.select("factor", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "dof", "chi2", "p_value", (F.col("p_value") < alpha).alias("reject"))

@@ -620,3 +620,18 @@ def exact_similarity_join(docs: DataFrame, k: int = 8, max_distance: float = 0.2
     across = expand_rep_pairs(rep_pairs, members, extra=["jaccard_distance"])
     within = pairs_within_groups(members).withColumn("jaccard_distance", F.lit(0.0))
     return across.unionByName(within)
+
+
+def near_duplicate_pair_count(docs: DataFrame, k: int = 8, max_distance: float = 0.2,
+                              doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row ``pairs``: how many pairs :func:`exact_similarity_join` would return.
+
+    They are counted per distinct text: texts with a and b copies make a * b pairs, and m copies of one text
+    m (m - 1) / 2.
+    """
+    members, near = prefix_filter_reps(docs, k, max_distance, doc_id, text)
+    copies = members.filter(F.col("doc_id") == F.col("rep")).select("rep", "copies")
+    for n in ("1", "2"):
+        near = near.join(copies.select(F.col("rep").alias("r" + n), F.col("copies").alias("c" + n)), "r" + n)
+    counted = near.select((F.col("c1") * F.col("c2")).alias("pairs")).unionByName(copies.select(F.expr("copies * (copies - 1) div 2").alias("pairs")))
+    return counted.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("bigint").alias("pairs"))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablestats.functions.names import col, cols
 from tablestats.functions.text import DEFAULT_STOP_WORDS, document_token_array, line_token_array
+from tablestats.sources.workspace import saved_table
 
 
 def tokenize(df: DataFrame, text: str, keep: Sequence[str] = (), lines: bool = False) -> DataFrame:
@@ -53,8 +54,6 @@ def stop_word_share(tokens: DataFrame, by: Sequence[str], stop_words: Sequence[s
 
 def top_words(counts: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most frequent words, ties to the smaller word, ranked 1..n."""
-    from pyspark.sql import Window
-
     order = [F.col("n").desc(), F.col("word").asc()]
     top = counts.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "word", "n")
@@ -63,3 +62,23 @@ def top_words(counts: DataFrame, n: int = 20) -> DataFrame:
 def approx_distinct_words(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct tokens (relative sd ``rsd``)."""
     return tokens.agg(F.approx_count_distinct("word", rsd).alias("distinct_words"))
+
+
+def keywords(docs: DataFrame, key: str, text: str, top: int = 10, stop_words: Sequence[str] = DEFAULT_STOP_WORDS) -> DataFrame:
+    """The ``top`` words by TF-IDF of each document: ``key, rank, word, tf, df, score``.
+
+    ``score = tf * ln((N + 1) / (df + 1))``, rounded to 6 decimals, for ``tf`` occurrences in the document, ``df``
+    documents with the word and ``N`` documents in all, empty ones included.  Equal scores rank by word.  Empty
+    tokens and stop words are left out, as are documents with a NULL text.  Each key is one row of ``docs``.
+
+    Words are counted inside each document first, so a document's length doesn't matter for the join with the
+    document frequencies, and a word that nearly all documents hold is split by adaptive execution.
+    """
+    known = docs.select(col(key).alias("key"), col(text).alias("text")).filter("text is not null")
+    words = remove_stop_words(tokenize(known, "text", ["key"]), stop_words).filter("word <> ''")
+    counts = saved_table(words.groupBy("key", "word").agg(F.count(F.lit(1)).alias("tf")), "word-counts")
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    score = F.round(F.col("tf") * F.ln(F.lit(known.count() + 1.0) / (F.col("df") + 1)), 6)
+    best = Window.partitionBy("key").orderBy(F.desc("score"), "word")
+    ranked = counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+    return ranked.filter(F.col("rank") <= top).select(F.col("key").alias(key), "rank", "word", "tf", "df", "score")

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablestats.operators import table
+from tablestats.operators.regression import least_squares
 from tablestats.sources.tables import read_table, table_from_rows
 
 CAR_COLUMNS = ["model", "mpg", "cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear", "carb"]
@@ -99,3 +100,9 @@ UNION ALL
 SELECT 'Nano', 621.0::DOUBLE, 6::BIGINT, 160.0::DOUBLE, 110::BIGINT, 3.9::DOUBLE, 2.62::DOUBLE, 16.46::DOUBLE,
        0::BIGINT, 1::BIGINT, 4::BIGINT, 4::BIGINT
 """
+
+
+def fuel_economy_regression(spark, data_dir):
+    """How miles per gallon depend on weight, horsepower and cylinders, each model counting once."""
+    known = table.one_per_key(cars(spark, data_dir).select("model", "mpg", "wt", "hp", "cyl"), ["model"])
+    return least_squares(known, "mpg", ["wt", "hp", "cyl"])

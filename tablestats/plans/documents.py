@@ -14,6 +14,7 @@ from tablestats.functions.text import DEFAULT_STOP_WORDS
 from tablestats.operators import similarity as sim
 from tablestats.operators import table, text
 from tablestats.operators.graph import connected_components
+from tablestats.operators.reuse import reused_text_sources as find_sources
 from tablestats.sources.tables import read_table
 from tablestats.sources.workspace import new_work_dir, saved_table
 
@@ -53,6 +54,11 @@ def remove_stop_words(spark, data_dir):
     return text.remove_stop_words(tokenize(spark, data_dir), DEFAULT_STOP_WORDS)
 
 
+def document_keywords(spark, data_dir):
+    """The ten words that tell each document best from the others."""
+    return text.keywords(documents(spark, data_dir), "doc_id", "text")
+
+
 # ---------------------------------------------------------------- exact copies
 
 def exact_copy_groups(spark, data_dir):
@@ -236,6 +242,34 @@ def corpus_dedup_keep_first(spark, data_dir, out_dir: str | None = None):
 # distinct shingles per document (code-point substrings); `sig` is the 20-entry signature as
 # rows (doc_id, i, s); H is the first 8 hex digits of MD5 read as an integer.
 
+def reused_text_sources(spark, data_dir):
+    """The earlier upload that holds most of each document's text, where it is half or more."""
+    return find_sources(articles(spark, data_dir), ["uploaded_at"], K_CORPUS)
+
+
+def exact_near_duplicate_pairs_by_source(spark, data_dir):
+    """All near-duplicate pairs with both upload folders, the earlier upload first."""
+    docs = articles(spark, data_dir)
+    pairs = sim.exact_similarity_join(docs, K_CORPUS, MAX_DISTANCE)
+    folder = F.regexp_extract("file_path", "(?s)^(.*)/", 1)
+    uploads = table.one_per_key(docs.select("doc_id", F.struct("uploaded_at", "doc_id", folder.alias("folder")).alias("upload")), ["doc_id"])
+    for n in ("1", "2"):
+        pairs = pairs.join(uploads.select(F.col("doc_id").alias("id" + n), F.col("upload").alias("u" + n)), "id" + n)
+    first, last = F.least("u1", "u2"), F.greatest("u1", "u2")
+    return pairs.select(first["doc_id"].alias("earlier_id"), last["doc_id"].alias("later_id"), first["folder"].alias("earlier_folder"), last["folder"].alias("later_folder"), "jaccard_distance")
+
+
+def near_duplicate_pairs_k_sweep(spark, data_dir, lengths=range(5, 12)):
+    """How many documents have a shingle, and how many pairs are near duplicates, for each shingle length."""
+    docs = saved_table(documents(spark, data_dir).filter("text is not null"), "texts")
+    found = None
+    for k in lengths:
+        counts = docs.agg(F.count_if(F.length("text") >= k).alias("documents")).crossJoin(sim.near_duplicate_pair_count(docs, k, MAX_DISTANCE))
+        counts = counts.select(F.lit(k).alias("k"), "documents", "pairs")
+        found = counts if found is None else found.unionByName(counts)
+    return found
+
+
 _DOCS = "d AS (SELECT DISTINCT doc_id, text FROM articles)"
 _TOKENS = _DOCS + r""",
 tk AS (SELECT doc_id, regexp_split_to_array(regexp_replace(text, '(\r\n|\n|\r)$', ''), '\r\n|[ \r\n]') AS arr
@@ -274,6 +308,13 @@ jac AS (SELECT p.id1, p.id2, CASE WHEN COALESCE(s1.n, 0) + COALESCE(s2.n, 0) - C
         LEFT JOIN sizes s1 ON s1.doc_id = p.id1 LEFT JOIN sizes s2 ON s2.doc_id = p.id2)"""
 
 
+DOCUMENT_KEYWORDS_SQL = rf"""
+WITH {_DOCS}, c AS (SELECT doc_id, word, COUNT(*) AS tf FROM (SELECT doc_id, UNNEST(regexp_split_to_array(text, '[ \r\n]')) AS word FROM d)
+                    WHERE word <> '' AND word NOT IN {_STOP} GROUP BY doc_id, word),
+f AS (SELECT word, COUNT(*) AS df FROM c GROUP BY word), n AS (SELECT COUNT(text) AS docs FROM d),
+s AS (SELECT c.*, df, ROUND(tf * LN((docs + 1) / (df + 1)), 6) AS score FROM c JOIN f USING (word) CROSS JOIN n)
+SELECT * FROM (SELECT doc_id, ROW_NUMBER() OVER (PARTITION BY doc_id ORDER BY score DESC, word)::INTEGER AS rank, word, tf, df, score FROM s) WHERE rank <= 10
+"""
 TOKENIZE_SQL = "WITH " + _TOKENS + "SELECT doc_id, pos, word FROM t"
 WORD_COUNT_SQL = "WITH " + _TOKENS + "SELECT word, COUNT(*)::BIGINT AS n FROM t GROUP BY word"
 MASK_STOP_WORDS_SQL = "WITH " + _TOKENS + f"SELECT doc_id, pos, CASE WHEN word IN {_STOP} THEN NULL ELSE word END AS word FROM t"

@@ -7,18 +7,18 @@ that were delivered or merged before change nothing.
 from __future__ import annotations
 
 from tablestats.operators import table
-from tablestats.operators.changes import KeyedTable, latest_changes
+from tablestats.operators.changes import KeyedTable, latest_changes, version_history
 from tablestats.sources.tables import read_table
 from tablestats.sources.workspace import new_work_dir
 
 PASSENGER_COLUMNS = ["PassengerId", "survived", "Pclass", "Name", "sex", "age", "SibSp", "Parch",
                      "Ticket", "Fare", "Cabin", "Embarked"]
 UPDATE_VALUES = ["survived", "Pclass", "sex", "age", "Fare", "Embarked"]
-UPDATE_ORDER = ["recorded_at", "update_id"]
+UPDATE_ORDER = {"recorded_at": "timestamp", "update_id": "bigint"}
 
 
 def manifest_table(spark, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, "PassengerId", PASSENGER_COLUMNS)
+    return KeyedTable(spark, path, "PassengerId", PASSENGER_COLUMNS, UPDATE_ORDER)
 
 
 def create_manifest(spark, data_dir, path: str) -> KeyedTable:
@@ -30,7 +30,7 @@ def create_manifest(spark, data_dir, path: str) -> KeyedTable:
 
 def merge_updates(manifest: KeyedTable, updates) -> None:
     """Merge a table of updates into the manifest."""
-    manifest.merge(latest_changes(updates, "PassengerId", UPDATE_ORDER, UPDATE_VALUES), UPDATE_ORDER, UPDATE_VALUES)
+    manifest.merge(latest_changes(updates, "PassengerId", list(UPDATE_ORDER), UPDATE_VALUES), UPDATE_VALUES)
 
 
 def manifest_upsert(spark, data_dir, path: str | None = None):
@@ -40,6 +40,20 @@ def manifest_upsert(spark, data_dir, path: str | None = None):
     return manifest.rows()
 
 
+def manifest_history(spark, data_dir):
+    """Every version of each passenger's record with its period of validity."""
+    passengers = table.one_per_key(read_table(spark, data_dir, "passengers").select("PassengerId", *UPDATE_VALUES), ["PassengerId"])
+    return version_history(passengers, read_table(spark, data_dir, "manifest_updates"), "PassengerId", "recorded_at", "update_id", UPDATE_VALUES)
+
+
+MANIFEST_HISTORY_SQL = """
+WITH u AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY PassengerId, recorded_at ORDER BY update_id DESC) AS rn FROM manifest_updates) WHERE rn = 1),
+e AS (SELECT PassengerId, NULL AS valid_from, 'upsert' AS op, survived, Pclass, sex, age, Fare, Embarked FROM (SELECT DISTINCT * FROM passengers)
+      UNION ALL SELECT PassengerId, recorded_at, op, survived, Pclass, sex, age, Fare, Embarked FROM u)
+SELECT PassengerId, valid_from, valid_to, survived, Pclass, sex, age, Fare, Embarked
+FROM (SELECT *, LEAD(valid_from) OVER (PARTITION BY PassengerId ORDER BY valid_from NULLS FIRST) AS valid_to FROM e) WHERE op <> 'delete'
+"""
+
 MANIFEST_UPSERT_SQL = """
 WITH p AS (SELECT DISTINCT * FROM passengers),
 u AS (SELECT DISTINCT * FROM manifest_updates),

@@ -166,6 +166,13 @@ SELECT Embarked, a, b, c, d, chi2, {_P_VALUE_SQL} AS p_value, chi2 > 3.841458820
 """
 
 
+def survival_factor_screen(spark, data_dir):
+    """Which attributes go with survival, by a chi-square test each at the 1% level."""
+    known = table.one_per_key(passengers(spark, data_dir).select("PassengerId", "survived", "Pclass", "sex", "Embarked", "SibSp", "age"), ["PassengerId"])
+    factors = {"Pclass": F.col("Pclass"), "sex": F.lower(F.trim("sex")), "Embarked": F.lower(F.trim("Embarked")), "siblings": F.col("SibSp") > 0, "age_bin": F.floor(F.col("age") / 10)}
+    return outcomes.factor_screen(known, "survived", factors, alpha=0.01)
+
+
 def bucket_column(spark, data_dir):
     return _age_bin(passengers(spark, data_dir)).select("PassengerId", "age", "age_bin")
 

@@ -95,6 +95,28 @@ def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> tuple[D
     return table, types
 
 
+def load_csv_inferred(spark: SparkSession, path: str, out: str, sep: str = ",") -> DataFrame:
+    """Load header CSV files into a typed table at ``out``, and profile every column of it.
+
+    The table has the names of the header, dots included, and the types of :func:`infer_column_types`.  Cells
+    without content are NULL, quoted ones too, and a doubled quote stands for one.  Returns ``column_name,
+    inferred_type, non_null, min_value, max_value, mean``, the last three NULL for strings.
+
+    The files are read twice, for the types and for the table; the profile is one aggregate over the table.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").option("escape", '"').csv(path, header=True, inferSchema=False, sep=sep)
+    raw = raw.select(*[F.nullif(col(c), F.lit("")).alias(c) for c in raw.columns])
+    types = {r.column_name: r.inferred_type for r in infer_column_types(raw).collect()}
+    raw.select(*[col(c).cast(kind).alias(c) for c, kind in types.items()]).write.parquet(out)
+    table = spark.read.parquet(out)
+    aggs = []
+    for i, (name, kind) in enumerate(types.items()):
+        number = F.lit(None).cast("double") if kind == "string" else col(name).cast("double")
+        aggs.append(F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("inferred_type"), F.count(col(name)).alias("non_null"),
+                             F.min(number).alias("min_value"), F.max(number).alias("max_value"), F.avg(number).alias("mean")).alias(f"c{i}"))
+    return table.agg(*aggs).select(F.inline(F.array(*[f"c{i}" for i in range(len(aggs))])))
+
+
 def load_csv_with_quarantine(spark: SparkSession, path: str, names: list[str], numeric: list[str],
                              header_files: str, good_dir: str, bad_dir: str) -> DataFrame:
     """Load CSV files into a typed table and quarantine every malformed data line.

@@ -15,11 +15,11 @@ from tablestats.operators.changes import KeyedTable, latest_changes
 from tablestats.streaming.common import run_to_completion
 
 
-def merge_manifest_stream(manifest: KeyedTable, updates: DataFrame, checkpoint: str, order, values):
+def merge_manifest_stream(manifest: KeyedTable, updates: DataFrame, checkpoint: str, values):
     """Merge all updates that have arrived into the table."""
-    state = latest_changes(updates, manifest.key, order, values)
+    state = latest_changes(updates, manifest.key, list(manifest.order), values)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        manifest.merge(batch, order, values)
+        manifest.merge(batch, values)
 
     return run_to_completion(state.writeStream.outputMode("update").foreachBatch(sink), checkpoint)

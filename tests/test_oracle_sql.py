@@ -17,6 +17,7 @@ CASES = [
     (documents.word_count, documents.WORD_COUNT_SQL),
     (documents.mask_stop_words, documents.MASK_STOP_WORDS_SQL),
     (documents.remove_stop_words, documents.REMOVE_STOP_WORDS_SQL),
+    (documents.document_keywords, documents.DOCUMENT_KEYWORDS_SQL),
     (documents.exact_copy_groups, documents.EXACT_COPY_GROUPS_SQL),
     (documents.shingle_documents, documents.SHINGLE_DOCUMENTS_SQL),
     (documents.shingle_vocabulary, documents.SHINGLE_VOCABULARY_SQL),
@@ -50,6 +51,7 @@ CASES = [
     (passengers.port_survival_named, passengers.PORT_SURVIVAL_NAMED_SQL),
     (passengers.passenger_survival_report, passengers.PASSENGER_SURVIVAL_REPORT_SQL),
     (manifest.manifest_upsert, manifest.MANIFEST_UPSERT_SQL),
+    (manifest.manifest_history, manifest.MANIFEST_HISTORY_SQL),
     (flowers.group_count, flowers.GROUP_COUNT_SQL),
     (flowers.group_means, flowers.GROUP_MEANS_SQL),
     (flowers.group_bounds, flowers.GROUP_BOUNDS_SQL),

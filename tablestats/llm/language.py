@@ -102,17 +102,17 @@ def fit_languages(labelled: DataFrame, per_language: int = 4, sample: int = 500,
     """Learn a model from ``text, lang`` of ``labelled``; rows with a NULL in either are skipped.
 
     Document frequencies come from all rows.  Centroids and the smallest accepted cosines come from
-    at most ``sample`` texts a language, those with the smallest hashes of their key; the model has
+    at most ``sample`` texts a language, those with the smallest hashes of key and text, equal rows once; the model has
     ``per_language`` centroids of each.  Acceptance is calibrated on excerpts of every length class.
     """
-    known = short_batches(labelled).select("text", "lang", F.xxhash64(F.col(f"`{key}`")).alias("pick")).filter("text is not null and lang is not null")
+    known = short_batches(labelled).select("text", "lang", F.xxhash64(F.col(f"`{key}`"), "text").alias("pick")).filter("text is not null and lang is not null")
     counts = {r.gram: r.n for r in known.select("text").mapInPandas(_document_frequencies, "gram int, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).collect()}
     if not counts.get(-1):
         return LanguageModel(np.ones(DIMENSIONS), [], np.zeros((0, DIMENSIONS)), np.zeros(LENGTH_CLASSES))
     idf = np.log((1 + counts[-1]) / (1 + np.array([counts[i] for i in range(DIMENSIONS)]))) + 1
     first = known.select("lang", "pick").withColumn("no", F.row_number().over(Window.partitionBy("lang").orderBy("pick"))).filter(F.col("no") <= sample)
     last = first.groupBy("lang").agg(F.max("pick").alias("last"))
-    picked = known.join(F.broadcast(last), "lang").filter("pick <= last").select("lang", "pick", "text")  # a row a language
+    picked = known.join(F.broadcast(last), "lang").filter("pick <= last").select("lang", "pick", "text").dropDuplicates(["lang", "pick"])  # a row a language
     fitted = picked.groupBy("lang").applyInPandas(_clusters(idf, per_language), "lang string, centroid array<double>").collect()
     fitted = sorted(fitted, key=lambda r: (r.lang, list(r.centroid)))
     if not fitted:
@@ -149,4 +149,4 @@ def predicted_language(model: LanguageModel, text: Column) -> Column:
             parts = [model.predict(texts.iloc[i : i + 256].tolist()) for i in range(0, len(texts), 256)]
             yield pd.concat(parts, ignore_index=True) if parts else model.predict([])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # or a filter on the result would compute it a second time

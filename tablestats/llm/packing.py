@@ -81,12 +81,13 @@ def pack_by_length(docs: DataFrame, length: Column, key: str = "doc_id", buckets
     shortest boundary.  Rows with equal or NULL keys are packed like any others.  An empty table
     gives an empty result.  Added columns replace input columns of the same name.
     """
-    rows = pack(docs, key=F.col(f"`{key}`"), n_tokens=F.coalesce(length, F.lit(0)).cast("bigint"))
+    hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]  # Spark can't hash maps
+    rows = pack(docs, key=F.col(f"`{key}`"), mark=F.xxhash64(*hashed), n_tokens=F.coalesce(length, F.lit(0)).cast("bigint"))
     bounds = bucket_boundaries(length_histogram(rows, "n_tokens"), buckets) or [1]
     bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col("n_tokens")))
     rows = rows.withColumn("bucket", bucket)
     rows = rows.withColumn("padded_length", F.element_at(F.array(*[F.lit(b).cast("bigint") for b in bounds]), F.col("bucket") + 1))
-    rows = with_offset(rows, ["bucket"], ["key", "n_tokens"], F.lit(1), "place")
+    rows = with_offset(rows, ["bucket"], ["key", "n_tokens", "mark"], F.lit(1), "place")
     fit = F.greatest(F.lit(1), F.floor(F.lit(batch_tokens) / F.col("padded_length")))
     rows = rows.withColumns({"batch": F.floor(F.col("place") / fit), "position": F.col("place") % fit})
     return unpack(rows, "n_tokens", "bucket", "padded_length", "batch", "position")

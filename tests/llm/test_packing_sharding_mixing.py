@@ -112,3 +112,10 @@ def test_pieces_put_together_give_the_text(spark):
     df = spark.createDataFrame([(text,)], "text string")
     pieces = F.array(*[F.struct(F.lit(a).alias("first_word"), F.lit(n).alias("n_words")) for a, n in ((0, 2), (2, 1), (3, 2))])
     assert df.select(piece_text(F.col("text"), pieces)).first()[0] == ["  One two", "\n three", "  four\tfive \n"]
+
+
+def test_pieces_of_one_document_each_have_a_place(spark):
+    """They have equal ids and lengths; only what they say differs.  A column with a map does no harm."""
+    docs = spark.createDataFrame([(1, f"piece {i}", {"a": i}) for i in range(9000)], "doc_id bigint, text string, more map<string, int>")
+    plan = pack_by_length(docs, F.lit(2))
+    assert plan.select("batch", "position").distinct().count() == 9000

@@ -5,6 +5,7 @@ from unittest import mock
 import numpy as np
 from pyspark.sql import functions as F
 
+from tablestats.llm import language
 from tablestats.llm.fingerprints import compared_fingerprints, gram_hashes, likeness, winnow
 from tablestats.llm.language import fit_languages, predicted_language
 from tablestats.llm.letters import code_points
@@ -136,3 +137,17 @@ def test_compared_fingerprints(spark):
     a, b = [r[0] for r in df.select(compared_fingerprints(F.col("t"))).collect()]
     assert a.fingerprints[0] == a.fingerprints[1] != a.fingerprints[2] and a.likeness == [1, 1, 0, 0]
     assert b.fingerprints[:3] == ["", "", ""] and b.likeness == [1, 1, 1, 0]
+
+
+def test_a_sample_of_labelled_texts_is_bounded_and_varied(spark, monkeypatch):
+    """Texts without ids are picked by what they say, and repeated rows count once."""
+    clusters = language._clusters
+
+    def counted(idf, per_language):
+        fit = clusters(idf, per_language)
+        return lambda sample: fit(sample).assign(centroid=[[float(len(sample))] * language.DIMENSIONS] * len(fit(sample)))
+
+    monkeypatch.setattr(language, "_clusters", counted)
+    rows = [(None, f"made up text number {i}", "en") for i in range(300)] + [(1, "the same text", "en")] * 300
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), sample=50)
+    assert 45 <= model.centroids[0][0] <= 50

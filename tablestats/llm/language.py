@@ -110,7 +110,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 4, sample: int = 500,
     if not counts.get(-1):
         return LanguageModel(np.ones(DIMENSIONS), [], np.zeros((0, DIMENSIONS)), np.zeros(LENGTH_CLASSES))
     idf = np.log((1 + counts[-1]) / (1 + np.array([counts[i] for i in range(DIMENSIONS)]))) + 1
-    first = known.select("lang", "pick").withColumn("no", F.row_number().over(Window.partitionBy("lang").orderBy("pick"))).filter(F.col("no") <= sample)
+    first = known.select("lang", "pick").distinct().withColumn("no", F.row_number().over(Window.partitionBy("lang").orderBy("pick"))).filter(F.col("no") <= sample)
     last = first.groupBy("lang").agg(F.max("pick").alias("last"))
     picked = known.join(F.broadcast(last), "lang").filter("pick <= last").select("lang", "pick", "text").dropDuplicates(["lang", "pick"])  # a row a language
     fitted = picked.groupBy("lang").applyInPandas(_clusters(idf, per_language), "lang string, centroid array<double>").collect()

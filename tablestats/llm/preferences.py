@@ -16,8 +16,8 @@ TURN_START, TURN_END = "<|turn|>", "<|end|>\n"
 def conversations(turns: DataFrame, key: str = "conv_id") -> DataFrame:
     """``key, turns``: one row a conversation, its turns in order as structs of role and text.
 
-    Repeated rows count once; turns that share a number follow each other by role and text.  A
-    conversation is one record, which its rendered form has to be anyway.
+    Repeated rows count once; turns that share a number follow each other by role and text, and turns
+    with a NULL key are one conversation.  A conversation is one record, which its rendered form has to be anyway.
     """
     turn = F.struct("turn", "role", "text")
     listed = turns.select(F.col(f"`{key}`").alias("key"), turn.alias("t")).distinct().groupBy("key").agg(F.sort_array(F.collect_list("t")).alias("t"))
@@ -31,9 +31,23 @@ def common_turns(chosen: Column, rejected: Column) -> Column:
     return F.when(first_other > 0, first_other - 1).otherwise(F.size(equal)).cast("int")
 
 
+def escaped(said: Column) -> Column:
+    """Text that holds no mark: every ``<|`` gets one more ``|``, which a reader takes away again."""
+    return F.replace(said, F.lit("<|"), F.lit("<||"))
+
+
+def _head(turn: Column) -> Column:
+    """The mark and the role; a NULL role is ``user``, and line breaks in a role become spaces."""
+    role = F.translate(F.coalesce(turn["role"], F.lit("user")), "\n", " ")
+    return F.concat(F.lit(TURN_START), escaped(role), F.lit("\n"))
+
+
 def render_turn(turn: Column) -> Column:
-    """One turn as text: its role on the first line, then what was said; a NULL role is ``user``."""
-    return F.concat(F.lit(TURN_START), F.coalesce(turn["role"], F.lit("user")), F.lit("\n"), F.coalesce(turn["text"], F.lit("")), F.lit(TURN_END))
+    """One turn as text: its role on the first line, then what was said.
+
+    Marks inside a text are escaped, so nothing that is said can look like another turn.
+    """
+    return F.concat(_head(turn), escaped(F.coalesce(turn["text"], F.lit(""))), F.lit(TURN_END))
 
 
 def _rendered(turns: Column) -> Column:
@@ -42,12 +56,11 @@ def _rendered(turns: Column) -> Column:
 
 def _spans(turns: Column) -> Column:
     """``start, end`` in characters of what to learn from in the rendered turns."""
-    head = lambda t: F.length(F.concat(F.lit(TURN_START), F.coalesce(t["role"], F.lit("user")), F.lit("\n")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
 
     def step(acc: Column, t: Column) -> Column:
         end = acc["at"] + F.length(render_turn(t))
-        span = F.struct((acc["at"] + head(t)).alias("start"), (end - 1).alias("end"))
+        span = F.struct((acc["at"] + F.length(_head(t))).alias("start"), (end - 1).alias("end"))
         return F.struct(end.alias("at"), F.when(t["role"] == "assistant", F.array_append(acc["spans"], span)).otherwise(acc["spans"]).alias("spans"))
 
     return F.aggregate(turns, start, step, lambda acc: acc["spans"])

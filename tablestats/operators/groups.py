@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablestats.functions.names import col, cols, quote
@@ -107,25 +107,49 @@ def pairwise_mean_diff(df: DataFrame, by: str, measures: Sequence[str]) -> DataF
     return pairs.select("measure", "variety_a", "variety_b", (F.col("mean_a") - F.col("mean_b")).alias("diff"))
 
 
+#: Distinct values that one task may put in order, and parts that a range of more is cut into.
+RANGE_VALUES, RANGE_PARTS = 1_000_000, 64
+
+
+def exact_quantiles(counts: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """``g, share, value``: per group the smallest value with at least ``share`` of its rows at or below it.
+
+    ``counts`` is a saved table ``g, v, c`` of each group's distinct values and their rows; neither ``g`` nor ``v`` is
+    NULL.  While the value may be any of more than ``RANGE_VALUES``, approximate quantiles cut them into
+    ``RANGE_PARTS``.  Exact counts tell which part holds the value, and only that one is looked at again.  So no task
+    orders all values of a large group, and the result doesn't depend on the approximation.
+    """
+    totals = counts.groupBy("g").agg(F.sum("c").alias("n"))
+    wanted = totals.select("g", F.explode(F.array(*[F.struct(F.lit(p).alias("share"), (F.lit(p) * F.col("n")).alias("left")) for p in shares])).alias("w"))
+    rows = counts.join(wanted.select("g", "w.*"), "g")
+    cuts = F.percentile_approx("v", [i / RANGE_PARTS for i in range(1, RANGE_PARTS)], 10_000).alias("cuts")
+    while (large := saved_table(rows.groupBy("g", "share").agg(F.count("v").alias("m")).filter(F.col("m") > RANGE_VALUES).drop("m"), "large-ranges")).limit(1).count():
+        cut = saved_table(rows.join(large, ["g", "share"], "left_semi").groupBy("g", "share").agg(cuts), "cuts")
+        part = F.coalesce(F.size(F.filter("cuts", lambda x: x < F.col("v"))), F.lit(0))
+        dealt = rows.join(cut, ["g", "share"], "left").select("g", "share", "v", "c", "left", F.when(F.col("cuts").isNull(), 0).otherwise(part).alias("part"))
+        sums = dealt.groupBy("g", "share", "part").agg(F.sum("c").alias("rows"), F.first("left").alias("left"))
+        upto = F.sum("rows").over(Window.partitionBy("g", "share").orderBy("part"))
+        held = sums.withColumn("upto", upto).filter("upto >= left and upto - rows < left")
+        held = saved_table(held.select("g", "share", "part", (F.col("left") - F.col("upto") + F.col("rows")).alias("left")), "parts")
+        rows = saved_table(dealt.drop("left").join(held, ["g", "share", "part"]).select("g", "share", "v", "c", "left"), "ranges")
+    upto = F.sum("c").over(Window.partitionBy("g", "share").orderBy("v"))
+    return rows.withColumn("upto", upto).filter("upto >= left").groupBy("g", "share").agg(F.min("v").alias("value"))
+
+
 def six_point_summary(df: DataFrame, by: str, column: str, exact: bool = True) -> DataFrame:
     """Min, three quartiles, max and non-NULL count of ``column`` per group.
 
-    Exact quartiles are ``percentile_disc`` (the smallest value with at least p*n values at or
-    below it), so every quartile is an actual value.  With ``exact=False`` they come from
-    ``percentile_approx`` with a 0.1% rank error, which keeps a bounded sketch per group.
+    An exact quartile is the smallest value with at least p*n values at or below it, so it is always an
+    actual value (see :func:`exact_quantiles`).  With ``exact=False`` they come from ``percentile_approx`` with a 0.1%
+    rank error, which keeps a bounded sketch per group and reads the rows once.
     """
-    c = col(column)
-    if exact:
-        qs = [F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{column}`)") for p in (0.25, 0.5, 0.75)]
-    else:
-        arr = F.percentile_approx(c, [0.25, 0.5, 0.75], 1000)
-        qs = [arr[0], arr[1], arr[2]]
-    agg = df.groupBy(col(by)).agg(
-        F.min(c).alias("min"),
-        qs[0].alias("q25"),
-        qs[1].alias("q50"),
-        qs[2].alias("q75"),
-        F.max(c).alias("max"),
-        F.count(c).alias("n"),
-    )
-    return agg
+    c, shares = col(column), [0.25, 0.5, 0.75]
+    if not exact:
+        q = F.percentile_approx(c, shares, 1000)
+        return df.groupBy(col(by)).agg(F.min(c).alias("min"), q[0].alias("q25"), q[1].alias("q50"), q[2].alias("q75"), F.max(c).alias("max"), F.count(c).alias("n"))
+    group = F.struct(col(by).alias("by"))  # a struct joins with its equal also where it holds a NULL
+    counts = saved_table(df.groupBy(group.alias("g"), c.alias("v")).agg(F.count(F.lit(1)).alias("c")), "value-counts")
+    ends = counts.groupBy("g").agg(F.min("v").alias("min"), F.max("v").alias("max"), F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("c"))), F.lit(0)).alias("n"))
+    found = exact_quantiles(counts.filter("v is not null"), shares)
+    quartiles = found.groupBy("g").agg(*[F.max(F.when(F.col("share") == p, F.col("value"))).alias(name) for p, name in zip(shares, ("q25", "q50", "q75"))])
+    return ends.join(quartiles, "g", "left").select(F.col("g.by").alias(by), "min", "q25", "q50", "q75", "max", "n")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablestats.functions.stats import chi2_upper_tail
+from tablestats.operators import groups
 from tablestats.operators.outcomes import factor_screen
 from tablestats.operators.regression import least_squares
 from tablestats.plans import cars, passengers
@@ -108,3 +109,20 @@ def test_regressions_without_a_result(spark):
     for x in (exact[:3], np.column_stack([exact[:, 0], 2 * exact[:, 0]]), np.column_stack([exact[:, 0], np.full(10, 0.1)]), exact[:0]):
         got = least_squares(frame(x, x.sum(axis=1) + 1), "y", ["a.b", "b"]).collect()
         assert [tuple(r) for r in got] == [(t, None, None, None) for t in ("intercept", "a.b", "b")]
+
+
+@pytest.mark.parametrize("most", [1_000_000, 20])
+def test_exact_quartiles_of_groups_of_any_size(spark, monkeypatch, most):
+    """One group with many values, one with a value that most rows hold, NULL as a group, and one without values."""
+    monkeypatch.setattr(groups, "RANGE_VALUES", most)
+    monkeypatch.setattr(groups, "RANGE_PARTS", 5)
+    rng = np.random.default_rng(4)
+    rows = [("many", float(v)) for v in rng.normal(size=3000)] + [("hot", 7.0)] * 500 + [("hot", float(v)) for v in rng.integers(0, 99, 200)]
+    rows += [(None, float(v)) for v in range(41)] + [("few", 1.5), ("few", None), ("none", None)]
+    got = {r["g"]: tuple(r)[1:] for r in groups.six_point_summary(spark.createDataFrame(rows, "g string, v double"), "g", "v").collect()}
+    assert got.pop("none") == (None, None, None, None, None, 0)
+    assert got.keys() == {"many", "hot", None, "few"}
+    for g, found in got.items():
+        values = sorted(v for k, v in rows if k == g and v is not None)
+        quartile = lambda p: values[math.ceil(p * len(values)) - 1]
+        assert found == (values[0], quartile(0.25), quartile(0.5), quartile(0.75), values[-1], len(values))

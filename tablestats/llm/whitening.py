@@ -68,8 +68,8 @@ def covariance_product(blocks: DataFrame, n: int, mean: np.ndarray, basis: np.nd
 
     names = [f"c{i}" for i in range(columns + 1)]
     parts = blocks.select("x").mapInPandas(multiply, ", ".join(f"{c} double" for c in names) + ", dim int")
-    rows = parts.groupBy("dim").agg(*[F.sum(c).alias(c) for c in names]).orderBy("dim").select(*names).collect()
-    found = np.array(rows, float).reshape(width, columns + 1) / n
+    rows = parts.groupBy("dim").agg(*[F.sum(c) for c in names]).collect()
+    found = np.array([r[1:] for r in sorted(rows)]).reshape(width, columns + 1) / n
     return found[:, :columns], float(found[:, columns].sum())
 
 

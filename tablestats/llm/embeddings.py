@@ -8,6 +8,8 @@ in double precision.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,8 +29,8 @@ def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return unit, codes, scale[:, 0], np.linalg.norm(unit - codes * scale, axis=1)
 
 
-def tile_links(left: np.ndarray, right: np.ndarray, threshold: float, same: bool, rows: int = 1024) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of all pairs of a left and a right vector with a cosine of ``threshold`` or more.
+def tile_links(left: np.ndarray, right: np.ndarray, threshold: float, same: bool, rows: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indices of all pairs of a left and a right vector with a cosine of ``threshold`` or more, for one strip of left vectors after another.
 
     With ``same``, both are one tile, and each pair is given once.  For unit vectors x = x' + e and
     y = y' + f, the product x'y' is off by at most |e| + |f| + |e||f|.
@@ -36,7 +38,6 @@ def tile_links(left: np.ndarray, right: np.ndarray, threshold: float, same: bool
     (x, a, s, e), (y, b, t, f) = quantised(left), quantised(right)
     exact = np.float32 if x.shape[1] < 1000 else np.float64  # holds the sums of integer products exactly
     b = b.astype(exact).T
-    first, second = [], []
     for at in range(0, len(x), rows):
         part = slice(at, at + rows)
         product = a[part].astype(exact) @ b
@@ -53,9 +54,7 @@ def tile_links(left: np.ndarray, right: np.ndarray, threshold: float, same: bool
             sure = near[one] - off[one] >= threshold
             check = np.flatnonzero(~sure & (near[one] + off[one] >= threshold))
             sure[check] = np.einsum("nd,nd->n", x[i[one][check]], y[j[one][check]]) >= threshold
-            first.append(i[one][sure])
-            second.append(j[one][sure])
-    return (np.concatenate(first), np.concatenate(second)) if first else (np.zeros(0, int), np.zeros(0, int))
+            yield i[one][sure], j[one][sure]
 
 
 def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -81,7 +80,7 @@ def embedding_links(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
 
     Equal vectors are compared once and counted.  The others are dealt to tiles by a hash of their
     key, and every pair of tiles is one group of bounded size, which returns a count and one
-    link a vector, not its pairs.  The work grows with the square of the number of vectors, the
+    link a vector, not its pairs; a task never holds more pairs than one strip has.  The work grows with the square of the number of vectors, the
     shuffle with that number times the number of tiles.
     """
     rows = vectors.select(F.col(f"`{key}`").alias("id"), F.col(f"`{embedding}`").alias("v"))
@@ -103,13 +102,14 @@ def embedding_links(vectors: DataFrame, key: str = "vec_id", embedding: str = "e
             return pd.DataFrame({"id": [], "links": [], "root": []})
         stack = lambda part: np.stack(part["v"].to_numpy()).astype(float)
         x = stack(left)
-        a, b = tile_links(x, x if same else stack(right), threshold, same)
         both = left if same else pd.concat([left, right])
-        b = b if same else b + len(left)
         ids, copies = both["first"].to_numpy(), both["copies"].to_numpy()
-        links = np.bincount(a, copies[b], len(both)) + np.bincount(b, copies[a], len(both))
-        root = ids[local_roots(len(both), a, b)]
-        return pd.DataFrame({"id": ids, "links": links.astype(int), "root": root})[links > 0]
+        links, root = np.zeros(len(both)), np.arange(len(both))
+        for a, b in tile_links(x, x if same else stack(right), threshold, same):
+            b = b if same else b + len(left)
+            links += np.bincount(a, copies[b], len(both)) + np.bincount(b, copies[a], len(both))
+            root = local_roots(len(both), root[a], root[b])[root]
+        return pd.DataFrame({"id": ids, "links": links.astype(int), "root": ids[root]})[links > 0]
 
     kind = rows.schema["id"].dataType.simpleString()
     found = saved_table(dealt.groupBy("width", "i", "j").applyInPandas(compare, f"id {kind}, links bigint, root {kind}"), "links")

@@ -181,7 +181,7 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
 def links_within(parts: DataFrame, texts: DataFrame) -> DataFrame:
     """``id, root``: links that connect all near duplicates within the parts of ``id, part``.
 
-    ``texts`` has ``id, text``.  A large part is cut into slices, and each two slices are one task;
+    ``texts`` has ``id, text``; an id may be in several parts.  A large part is cut into slices, and each two slices are one task;
     small parts share tasks.  A task returns at most one link a text.
     """
     sizes = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
@@ -197,6 +197,22 @@ def links_within(parts: DataFrame, texts: DataFrame) -> DataFrame:
     return saved_table(full.groupBy("large", "task", "i", "j").applyInPandas(_compare, f"id {kind}, root {kind}"), "links")
 
 
+def comparison_groups(placed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """``id, part``: groups of texts to compare, which hold every two texts of a bucket together.
+
+    ``placed`` has ``id, bucket`` and ``buckets`` has ``bucket, n, hub``: the number of texts of each shared bucket,
+    and one of them.  Texts that buckets connect, directly or through others, are one group.  But a long chain of half-alike
+    texts would be far more pairs than its buckets hold, so there each bucket is a group of its own.
+    """
+    member = placed.join(buckets, "bucket")
+    parts = connected_components(member.select("id", "hub"), "id", "hub").select(F.col("vertex").alias("id"), F.xxhash64("component").alias("part"))
+    sizes = parts.groupBy("part").agg(F.count(F.lit(1)).cast("double").alias("texts")).filter(F.col("texts") > TILE)
+    held = buckets.join(parts.withColumnRenamed("id", "hub"), "hub").groupBy("part").agg(F.sum(F.col("n").cast("double") * F.col("n")).alias("pairs"))
+    chains = hinted(saved_table(sizes.join(held, "part").filter("pairs < texts * texts").select("part"), "chains"))
+    chained = parts.join(chains, "part", "left_semi").select("id")
+    return parts.join(chains, "part", "left_anti").select("id", "part").unionByName(member.join(chained, "id", "left_semi").select("id", F.col("bucket").alias("part")))
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, class_id, kept`` of every document with a key.
 
@@ -206,16 +222,15 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     NULL text is in a class of its own.  Keys should be unique: texts that share a key count as
     linked.
 
-    Equal texts are compared once.  Texts that share a bucket, directly or through others, form a
-    part, and inside each part all texts are compared exactly.
+    Equal texts are compared once.  Texts that share a bucket are compared exactly (see
+    ``comparison_groups``).
     """
     rows = short_batches(docs).select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").alias("text")).filter("id is not null")
     signed = saved_table(rows.select("id", F.coalesce(F.md5("text"), F.concat(F.lit("id "), F.col("id").cast("string"))).alias("same"), _bands("text").alias("bands")), "signatures")
     first = saved_table(signed.groupBy("same").agg(F.min_by("bands", "id").alias("bands"), F.min("id").alias("first")), "texts")
     placed = first.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("hub")).filter("n > 1")
-    parts = connected_components(placed.join(shared, "bucket").select("id", "hub"), "id", "hub")
-    links = links_within(parts.select(F.col("vertex").alias("id"), F.col("component").alias("part")), rows)
+    shared = saved_table(placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("hub")).filter("n > 1"), "buckets")
+    links = links_within(comparison_groups(placed, shared), rows)
     classes = connected_components(links, "id", "root")
 
     named = signed.select("id", "same").join(first.select("same", "first"), "same").join(classes.withColumnRenamed("vertex", "first"), "first", "left")

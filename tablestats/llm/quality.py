@@ -6,6 +6,8 @@ text is rejected when its perplexity is above what nearly all trusted texts of i
 The tables of counts grow with the corpus, so no task holds them whole.  The model is a table cut
 into shards, and documents lie in blocks.  A block asks every shard once for all its distinct
 n-grams; the shards answer with their probabilities, and the block scores its texts with them.
+The number of shards follows the size of the model, and copies of a shard answer teams of blocks,
+so requests grow with the corpus and no faster.
 
 An n-gram is one 64-bit integer: a leading 1, then ``BITS`` bits a character.
 """
@@ -27,6 +29,8 @@ from tablestats.sources.workspace import saved_table
 ORDER, BITS = 4, 15
 #: UTF-8 bytes of text in a block, on average.
 BLOCK_BYTES = 16_000_000
+#: n-grams of the model in a shard, on average, and the blocks whose whole requests one task answers.
+SHARD_GRAMS, TEAM_BLOCKS = 500_000, 16
 #: One trusted text in this many is not learned from, but sets the limits.
 HELD_OUT = 5
 #: n-grams are dealt to shards by their remainder of this prime.
@@ -122,7 +126,10 @@ def needed(gram: np.ndarray) -> np.ndarray:
 
 
 def _ask(shards: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """For ``applyInPandas``: one row a shard with the n-grams that a block needs from it."""
+    """For ``applyInPandas``: one row a shard with the n-grams that a block needs from it.
+
+    A shard gets a part of each block's n-grams, so with more shards a team has more blocks.
+    """
 
     def ask(block: pd.DataFrame) -> pd.DataFrame:
         gram = needed(distinct_grams(block["text"])[0])
@@ -130,7 +137,7 @@ def _ask(shards: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         gram = gram[np.argsort(shard, kind="stable")]
         parts = np.split(gram, np.cumsum(np.bincount(shard, minlength=shards))[:-1])
         asked = [(i, p.tobytes()) for i, p in enumerate(parts) if len(p)]
-        return pd.DataFrame(asked, columns=["shard", "grams"]).assign(block=block["block"].iloc[0])
+        return pd.DataFrame(asked, columns=["shard", "grams"]).assign(block=(own := block["block"].iloc[0]), team=own // (TEAM_BLOCKS * shards))
 
     return ask
 
@@ -163,13 +170,15 @@ def surprises(texts: DataFrame, model: DataFrame) -> DataFrame:
     """``mark, surprise`` of every row of ``mark, text``: the mean negative log probability of a character.
 
     ``texts`` has no NULL.  It is shuffled once: Spark reuses that exchange for the second use.
+    ``model`` is a saved table.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // BLOCK_BYTES
+    parts, shards = 1 + size // BLOCK_BYTES, 1 + model.count() // SHARD_GRAMS
+    teams = F.sequence(F.lit(0), F.lit((parts - 1) // (TEAM_BLOCKS * shards)))
     blocks = texts.select("mark", "text", F.pmod(F.xxhash64("mark"), F.lit(parts)).cast("int").alias("block"))
-    asked = blocks.groupBy("block").applyInPandas(_ask(parts), "shard int, grams binary, block int")
-    shards = model.withColumn("shard", (F.col("gram") % F.lit(_PRIME) % F.lit(parts)).cast("int"))
-    answers = asked.groupBy("shard").cogroup(shards.groupBy("shard")).applyInPandas(_answer, "block int, grams binary, values binary")
+    asked = blocks.groupBy("block").applyInPandas(_ask(shards), "shard int, grams binary, block int, team int")
+    known = model.withColumns({"shard": (F.col("gram") % F.lit(_PRIME) % F.lit(shards)).cast("int"), "team": F.explode(teams)})
+    answers = asked.groupBy("shard", "team").cogroup(known.groupBy("shard", "team")).applyInPandas(_answer, "block int, grams binary, values binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(_score, "mark string, surprise double")
 
 
@@ -208,7 +217,7 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, key: str = "doc_id")
     rows = pack(short_batches(docs), key=F.col(f"`{key}`"), text=F.col("text"), lang=F.col("lang"), mark=mark)
     texts = rows.select("key", "mark", "text", "lang").filter("text is not null")
     trusted, held_out = texts.join(ids, "key", "left_semi"), F.pmod(F.xxhash64("key"), F.lit(HELD_OUT)) == 0
-    found = surprises(texts.select("mark", "text"), kneser_ney(trusted.filter(~held_out).select("text")))
+    found = surprises(texts.select("mark", "text"), saved_table(kneser_ney(trusted.filter(~held_out).select("text")), "model"))
     found = saved_table(found, "surprises").groupBy("mark").agg(F.min("surprise").alias("s"))
     found = hinted(saved_table(found, "scores"))
     limits = quality_limits(trusted.filter(held_out).join(found, "mark").select("lang", surprise_floor(F.col("s"), F.col("text")).alias("floor")))

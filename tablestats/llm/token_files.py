@@ -1,9 +1,10 @@
 """Token ids of documents in ORC files.
 
-The files hold one row a document, in ascending order of document id: the id and its token ids.
+The files hold one row a document, in ascending order of document id: the id, its place and its token ids.
 ORC stores the integers run-length encoded in stripes that can be read in parallel, with an index
 every few thousand rows and Bloom filters on document ids, so a reader that wants certain
-documents skips all other stripes.
+documents skips all other stripes.  Each row also has its place in the file, which tells rows that share
+an id apart.
 """
 
 from __future__ import annotations
@@ -129,20 +130,20 @@ def token_ids(text: Column, tokenizer: str, end_id: int = 0) -> Column:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "doc_id", text: str = "text", end_id: int = 0) -> None:
-    """Write ``key, ids`` of every document to ORC files under ``path``, in ascending order of key.
+    """Write ``key, place, ids`` of every document to ORC files under ``path``, in ascending order of key.
 
     ``path`` must not exist.  File names sort like the keys in them.  Rows with equal keys are all
     written, side by side; rows with a NULL key come first.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = short_batches(docs).select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")).repartitionByRange(parts, "key").sortWithinPartitions("key", F.crc32("text"))
-    ordered.select("key", token_ids(F.col("text"), tokenizer, end_id).alias("ids")).write.option("orc.bloom.filter.columns", "key").option(
+    ordered.select("key", F.monotonically_increasing_id().alias("place"), token_ids(F.col("text"), tokenizer, end_id).alias("ids")).write.option("orc.bloom.filter.columns", "key").option(
         "orc.bloom.filter.fpp", "0.01").option("orc.row.index.stride", "5000").option("orc.compress", "ZSTD").orc(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``key, ids, file`` of token files; filters on ``key`` skip stripes."""
-    return spark.read.orc(path).select("key", "ids", F.col("_metadata.file_name").alias("file"))
+    """``key, place, ids, file`` of token files; filters on ``key`` skip stripes."""
+    return spark.read.orc(path).select("key", "place", "ids", F.col("_metadata.file_name").alias("file"))
 
 
 def ids_checksum(ids: Column) -> Column:
@@ -162,9 +163,9 @@ def token_positions(tokens: DataFrame) -> DataFrame:
     ``start`` is the number of ids in all documents before this one.  It is summed inside each
     file, on top of the totals of earlier files, of which there is one number a file.
     """
-    known = saved_table(tokens.select("key", "file", F.size("ids").cast("bigint").alias("n_tokens"), ids_checksum(F.col("ids")).alias("ids_crc32")), "token-sizes")
+    known = saved_table(tokens.select("key", "place", "file", F.size("ids").cast("bigint").alias("n_tokens"), ids_checksum(F.col("ids")).alias("ids_crc32")), "token-sizes")
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = known.groupBy("file").agg(F.sum("n_tokens").alias("total")).select("file", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("file").orderBy("key", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("before") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0))
     return known.join(files, "file").select("key", start.alias("start"), "n_tokens", "ids_crc32")

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tablestats.llm import near_duplicates
-from tablestats.llm.embeddings import embedding_links
+from tablestats.llm.embeddings import embedding_links, tile_links
 from tablestats.llm.near_duplicates import dart_minhash, drop_near_duplicates, near_duplicate_classes, shingles
 
 
@@ -76,6 +76,20 @@ def test_a_large_group_of_near_copies_is_one_class(spark):
     assert [r.doc_id for r in got.filter("kept").collect()] == [0]
 
 
+def test_chains_of_half_alike_texts_are_compared_by_bucket(spark, monkeypatch):
+    """Made-up texts that each share half their words with the next: one chain, but only near neighbours meet."""
+    monkeypatch.setattr(near_duplicates, "TILE", 20)
+    words = [f"w{i}" for i in range(3200)]
+    texts = [" ".join(words[i : i + 60]) for i in range(0, 3000, 15)]
+    texts += [t + " more" for t in texts[::20]]
+    compared = []
+    whole = near_duplicates.links_within
+    monkeypatch.setattr(near_duplicates, "links_within", lambda parts, rows: compared.append(parts.groupBy("part").count().toPandas()["count"]) or whole(parts, rows))
+    got = near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert {r.doc_id: r.class_id for r in got.collect()} == {i: i if i < 200 else 20 * (i - 200) for i in range(len(texts))}
+    assert (compared[0] ** 2).sum() < len(texts) ** 2 / 4
+
+
 def test_dropping_keeps_one_of_each_class(spark):
     rows = [(3, "a b c d e f", "x"), (1, "a b c d e f", "y"), (2, "other", "z"), (2, "other", "z"), (None, "other", "n"), (4, None, "n")]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, class_id string")
@@ -83,6 +97,12 @@ def test_dropping_keeps_one_of_each_class(spark):
     assert drop_near_duplicates(df.limit(0)).count() == 0
 
 
+def test_a_tile_of_near_copies_gives_its_pairs_in_strips():
+    x = np.random.default_rng(1).normal(size=16) + np.random.default_rng(2).normal(size=(1000, 16)) * 0.001
+    strips = list(tile_links(x, x, 0.95, True, rows=100))
+    assert sum(len(a) for a, _ in strips) == 1000 * 999 // 2 and max(len(a) for a, _ in strips) <= 100 * 1000
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 16))

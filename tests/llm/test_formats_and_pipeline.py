@@ -73,6 +73,16 @@ def test_token_files_round_trip(spark, tmp_path):
     assert tokens.filter("key = 500").first().ids == [0]
 
 
+def test_rows_that_share_an_id_keep_their_own_start(spark, tmp_path):
+    path = str(tmp_path / "tokens")
+    texts = ["word " * n for n in range(30)]
+    write_token_files(spark.createDataFrame([(7, t) for t in texts], "doc_id bigint, text string"), path, TOKENIZER)
+    tokens = read_token_files(spark, path)
+    flat = [i for r in tokens.orderBy("place").collect() for i in r.ids]
+    for r in token_positions(tokens).collect():
+        assert zlib.crc32(np.array(flat[r.start : r.start + r.n_tokens], "<u4").tobytes()) == r.ids_crc32
+
+
 def test_pipeline_over_odd_rows(spark, tmp_path):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{source}/documents.parquet")

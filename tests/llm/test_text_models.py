@@ -84,7 +84,9 @@ def test_texts_are_shuffled_once(spark):
     assert "ReusedExchange" in whole._jdf.queryExecution().executedPlan().toString()
     with mock.patch("tablestats.llm.quality.BLOCK_BYTES", 1000):
         cut = dict(surprises(texts, model).collect())
-    assert len(cut) == 60 and all(np.isclose(cut[m], rows[m]) for m in rows)
+    with mock.patch.multiple("tablestats.llm.quality", BLOCK_BYTES=300, SHARD_GRAMS=1000, TEAM_BLOCKS=1):
+        teams = dict(surprises(texts, model).collect())
+    assert len(cut) == len(teams) == 60 and all(np.isclose([cut[m], teams[m]], rows[m]).all() for m in rows)
 
 
 def test_quality_keeps_clean_text(spark):

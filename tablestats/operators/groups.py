@@ -153,3 +153,24 @@ def six_point_summary(df: DataFrame, by: str, column: str, exact: bool = True) -
     found = exact_quantiles(counts.filter("v is not null"), shares)
     quartiles = found.groupBy("g").agg(*[F.max(F.when(F.col("share") == p, F.col("value"))).alias(name) for p, name in zip(shares, ("q25", "q50", "q75"))])
     return ends.join(quartiles, "g", "left").select(F.col("g.by").alias(by), "min", "q25", "q50", "q75", "max", "n")
+
+
+def fill_with_medians(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """``df`` with every NULL of ``columns`` replaced by the median of comparable rows, and ``<column>_filled``.
+
+    Comparable rows are equal in all columns ``by``; where those know no value, in all but the first, and so on down to
+    all rows.  NULLs in ``by`` count as equal.  Only values known beforehand enter a median, which is always an
+    actual value: the smallest with half of the values at or below it.  ``df`` is read twice.
+    """
+    level = lambda name, i: F.struct(F.lit(name.lower()).alias("of"), F.lit(i).alias("level"), *[(col(b) if j >= i else F.lit(None).cast(df.schema[b].dataType)).alias(f"k{j}") for j, b in enumerate(by)])
+    known = F.array(*[F.struct(level(c, i).alias("g"), col(c).cast("double").alias("v")) for c in columns for i in range(len(by) + 1)])
+    counts = df.select(F.inline(known)).filter("v is not null").groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+    medians = saved_table(exact_quantiles(saved_table(counts, "value-counts"), [0.5]).select("g", "value"), "medians")
+    out = df
+    for c in columns:
+        found = []
+        for i in range(len(by) + 1):
+            found.append(f"_{c}_{i}")
+            out = out.withColumn("_g", level(c, i)).join(medians.select(F.col("g").alias("_g"), F.col("value").alias(found[-1])), "_g", "left").drop("_g")
+        out = out.withColumns({f"{c}_filled": col(c).isNull() & F.coalesce(*cols(found)).isNotNull(), c: F.coalesce(col(c), *cols(found))}).drop(*found)
+    return out

@@ -82,3 +82,31 @@ def keywords(docs: DataFrame, key: str, text: str, top: int = 10, stop_words: Se
     best = Window.partitionBy("key").orderBy(F.desc("score"), "word")
     ranked = counts.join(spread, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
     return ranked.filter(F.col("rank") <= top).select(F.col("key").alias(key), "rank", "word", "tf", "df", "score")
+
+
+def collocations(lines: DataFrame, text: str, top: int = 100) -> DataFrame:
+    """The ``top`` pairs of neighbouring words that stand together most clearly more often than chance.
+
+    ``rank, first_word, second_word, n, score``: ``score`` is the log-likelihood ratio of the pair's two-by-two table against
+    independent words, rounded to 3 decimals.  Equal scores rank by the words.  Empty tokens are skipped, pairs
+    don't span lines, and pairs found once or no more often than expected take no part.
+
+    Pairs are counted before anything is joined, so a frequent pair is one row, and only repeated pairs look up
+    how often their words begin and end a pair.
+    """
+    words = F.filter(line_token_array(text), lambda w: w != "")
+    neighbours = F.arrays_zip(words.alias("first_word"), F.slice(words, 2, F.greatest(F.size(words), F.lit(1))).alias("second_word"))
+    pairs = lines.filter(col(text).isNotNull()).select(F.inline(neighbours)).toDF("first_word", "second_word").filter("second_word is not null")
+    pairs = saved_table(pairs.groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("n")), "word-pairs")
+    total = F.lit(pairs.agg(F.sum("n")).first()[0] or 0).cast("bigint")
+    begins = pairs.groupBy("first_word").agg(F.sum("n").alias("r"))
+    ends = pairs.groupBy("second_word").agg(F.sum("n").alias("c"))
+    n, r, c = (F.col(x) for x in "nrc")
+    exact = lambda x: x.cast("decimal(19,0)")
+    often = pairs.filter("n > 1").join(begins, "first_word").join(ends, "second_word").filter(exact(n) * exact(total) > exact(r) * exact(c))
+    cells = [(n, r, c), (r - n, r, total - c), (c - n, total - r, c), (total - r - c + n, total - r, total - c)]
+    part = lambda seen, row, column: F.when(seen > 0, seen * F.ln(seen / (row.cast("double") * column / total))).otherwise(0.0)
+    scored = often.withColumn("score", F.round(2 * sum((part(*x) for x in cells[1:]), part(*cells[0])), 3))
+    order = [F.desc("score"), F.asc("first_word"), F.asc("second_word")]
+    best = scored.orderBy(*order).limit(top)
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "first_word", "second_word", "n", "score")

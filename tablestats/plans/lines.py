@@ -158,3 +158,23 @@ WITH l AS (SELECT DISTINCT line_id, regexp_replace(line, '\\r$', '') AS line, CA
            FROM text_lines)
 SELECT day, word, COUNT(*)::BIGINT AS n FROM (SELECT day, UNNEST(string_split(line, ' ')) AS word FROM l) GROUP BY day, word
 """
+
+
+def common_phrases(spark, data_dir):
+    """The 100 word pairs that are most clearly set phrases of the corpus."""
+    return text.collocations(lines(spark, data_dir), "line")
+
+
+COMMON_PHRASES_SQL = r"""
+WITH l AS (SELECT DISTINCT line_id, list_filter(string_split(regexp_replace(line, '\r$', ''), ' '), lambda w: w <> '') AS w FROM text_lines),
+p AS (SELECT a AS first_word, b AS second_word, COUNT(*) AS n
+      FROM (SELECT UNNEST(w[:-2]) AS a, UNNEST(w[2:]) AS b FROM l WHERE len(w) > 1) GROUP BY a, b),
+m AS (SELECT *, SUM(n) OVER (PARTITION BY first_word)::DOUBLE AS r, SUM(n) OVER (PARTITION BY second_word)::DOUBLE AS c, SUM(n) OVER ()::DOUBLE AS t FROM p),
+s AS (SELECT first_word, second_word, n, ROUND(2 * (n * LN(n * t / (r * c))
+        + CASE WHEN r > n THEN (r - n) * LN((r - n) * t / (r * (t - c))) ELSE 0 END
+        + CASE WHEN c > n THEN (c - n) * LN((c - n) * t / ((t - r) * c)) ELSE 0 END
+        + CASE WHEN t - r - c + n > 0 THEN (t - r - c + n) * LN((t - r - c + n) * t / ((t - r) * (t - c))) ELSE 0 END), 3) AS score
+      FROM m WHERE n >= 2 AND n * t > r * c)
+SELECT ROW_NUMBER() OVER (ORDER BY score DESC, first_word, second_word)::INTEGER AS rank, first_word, second_word, n, score
+FROM s ORDER BY rank LIMIT 100
+"""

@@ -383,3 +383,26 @@ def survival_classifier(spark, data_dir, model_path: str | None = None):
     train = df.filter(~holdout_flag("PassengerId") & F.col("survived").isNotNull())
     model = train_binary(train, "survived", SURVIVAL_NUMERIC, SURVIVAL_CATEGORICAL, model_path)
     return score_binary(model, df, "PassengerId", SURVIVAL_NUMERIC, SURVIVAL_CATEGORICAL)
+
+
+def complete_manifest(spark, data_dir, out_dir: str | None = None):
+    """Write the manifest with mended spellings and with ages and fares filled from passengers of equal title and class."""
+    out_dir = out_dir or new_work_dir(spark, "complete_manifest")
+    title = F.trim(F.regexp_extract("Name", r"(?s)\A[^,]*,([^.]*)\.", 1))
+    mended = unique_passengers(spark, data_dir).select(*PASSENGER_COLUMNS).withColumns({
+        "title": F.when(title != "", title), "sex": F.lower(F.trim("sex")), "Embarked": F.upper(F.trim("Embarked"))})
+    groups.fill_with_medians(mended, ["age", "Fare"], ["title", "Pclass"]).withColumnRenamed("Fare_filled", "fare_filled").write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir).select("PassengerId", "title", "sex", "Embarked", "age", "age_filled", "Fare", "fare_filled")
+
+
+COMPLETE_MANIFEST_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM passengers),
+p AS (SELECT *, NULLIF(TRIM(regexp_extract(Name, '^[^,]*,([^.]*)\.', 1)), '') AS title FROM d),
+t AS (SELECT title, Pclass, list_sort(list(age) FILTER (age IS NOT NULL))[(COUNT(age) + 1) // 2] AS a, list_sort(list(Fare) FILTER (Fare IS NOT NULL))[(COUNT(Fare) + 1) // 2] AS f FROM p GROUP BY ALL),
+c AS (SELECT Pclass, list_sort(list(age) FILTER (age IS NOT NULL))[(COUNT(age) + 1) // 2] AS a, list_sort(list(Fare) FILTER (Fare IS NOT NULL))[(COUNT(Fare) + 1) // 2] AS f FROM p GROUP BY ALL),
+w AS (SELECT list_sort(list(age) FILTER (age IS NOT NULL))[(COUNT(age) + 1) // 2] AS a, list_sort(list(Fare) FILTER (Fare IS NOT NULL))[(COUNT(Fare) + 1) // 2] AS f FROM p)
+SELECT PassengerId, p.title, LOWER(TRIM(sex)) AS sex, UPPER(TRIM(Embarked)) AS Embarked,
+       COALESCE(age, t.a, c.a, w.a) AS age, age IS NULL AND COALESCE(t.a, c.a, w.a) IS NOT NULL AS age_filled,
+       COALESCE(Fare, t.f, c.f, w.f) AS Fare, Fare IS NULL AND COALESCE(t.f, c.f, w.f) IS NOT NULL AS fare_filled
+FROM p LEFT JOIN t ON p.title IS NOT DISTINCT FROM t.title AND p.Pclass = t.Pclass LEFT JOIN c ON p.Pclass = c.Pclass CROSS JOIN w
+"""

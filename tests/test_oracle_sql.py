@@ -13,6 +13,7 @@ CASES = [
     (lines.stop_word_share_by_file, lines.STOP_WORD_SHARE_BY_FILE_SQL),
     (lines.line_ingest_audit, lines.LINE_INGEST_AUDIT_SQL),
     (lines.word_count_by_day, lines.WORD_COUNT_BY_DAY_SQL),
+    (lines.common_phrases, lines.COMMON_PHRASES_SQL),
     (documents.tokenize, documents.TOKENIZE_SQL),
     (documents.word_count, documents.WORD_COUNT_SQL),
     (documents.mask_stop_words, documents.MASK_STOP_WORDS_SQL),
@@ -50,6 +51,7 @@ CASES = [
     (passengers.rate_by_class_and_sex, passengers.RATE_BY_CLASS_AND_SEX_SQL),
     (passengers.port_survival_named, passengers.PORT_SURVIVAL_NAMED_SQL),
     (passengers.passenger_survival_report, passengers.PASSENGER_SURVIVAL_REPORT_SQL),
+    (passengers.complete_manifest, passengers.COMPLETE_MANIFEST_SQL),
     (manifest.manifest_upsert, manifest.MANIFEST_UPSERT_SQL),
     (manifest.manifest_history, manifest.MANIFEST_HISTORY_SQL),
     (flowers.group_count, flowers.GROUP_COUNT_SQL),

@@ -261,12 +261,12 @@ def can_reach(n1: str, n2: str, t: float) -> Column:
     return F.least(n1, n2) >= F.lit(t - 1e-9) * F.greatest(n1, n2)
 
 
-def score_pairs(pairs: DataFrame, docs: DataFrame, k: int) -> DataFrame:
-    """Add ``jaccard`` to candidate pairs ``id1, id2`` with set sizes ``n1, n2``.
+def with_both_texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the texts ``t1`` and ``t2`` to pairs ``id1, id2`` of documents.
 
     Only texts that occur in a pair are shuffled.  A document in very many pairs is cut into
     slices: its text is repeated once per slice, so its pairs spread over many tasks.  The
-    partition count is fixed because the work is in the shingling, not in the bytes.
+    partition count is fixed because the work is in the texts' content, not in the bytes.
     """
     from tablestats.operators.table import shuffle_partitions
 
@@ -280,8 +280,13 @@ def score_pairs(pairs: DataFrame, docs: DataFrame, k: int) -> DataFrame:
         dealt = out.join(large, key, "left").withColumn(
             "_slice", F.pmod(F.xxhash64(other), F.coalesce("slices", F.lit(1))).cast("int")).drop("slices")
         out = dealt.repartition(shuffle_partitions(docs), key, "_slice").join(texts, [key, "_slice"]).drop("_slice")
+    return out
+
+
+def score_pairs(pairs: DataFrame, docs: DataFrame, k: int) -> DataFrame:
+    """Add ``jaccard`` to candidate pairs ``id1, id2`` with set sizes ``n1, n2``."""
     both = F.size(F.array_intersect(shingle_set("t1", k), shingle_set("t2", k)))
-    return out.withColumn("_both", both).select(
+    return with_both_texts(pairs, docs).withColumn("_both", both).select(
         *pairs.columns, (F.col("_both").cast("double") / (F.col("n1") + F.col("n2") - F.col("_both"))).alias("jaccard"))
 
 

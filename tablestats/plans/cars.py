@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablestats.operators import table
+from tablestats.operators.neighbours import nearest_rows
 from tablestats.operators.regression import least_squares
 from tablestats.sources.tables import read_table, table_from_rows
 
@@ -106,3 +107,21 @@ def fuel_economy_regression(spark, data_dir):
     """How miles per gallon depend on weight, horsepower and cylinders, each model counting once."""
     known = table.one_per_key(cars(spark, data_dir).select("model", "mpg", "wt", "hp", "cyl"), ["model"])
     return least_squares(known, "mpg", ["wt", "hp", "cyl"])
+
+
+def similar_cars(spark, data_dir):
+    """The five models most like each one by fuel economy, cylinders, horsepower and weight, as alternatives for a buyer."""
+    models = table.one_per_key(cars(spark, data_dir).select("model", "mpg", "cyl", "hp", "wt"), ["model"])
+    return nearest_rows(models, "model", ["mpg", "cyl", "hp", "wt"]).withColumnRenamed("other", "similar_model")
+
+
+SIMILAR_CARS_SQL = """
+WITH c AS (SELECT DISTINCT model, mpg::DOUBLE AS mpg, cyl::DOUBLE AS cyl, hp::DOUBLE AS hp, wt::DOUBLE AS wt FROM car_models WHERE hp IS NOT NULL),
+s AS (SELECT NULLIF(STDDEV_POP(mpg), 0) AS mpg, NULLIF(STDDEV_POP(cyl), 0) AS cyl, NULLIF(STDDEV_POP(hp), 0) AS hp, NULLIF(STDDEV_POP(wt), 0) AS wt FROM c),
+p AS (SELECT a.model, b.model AS similar_model,
+             ROUND(SQRT(COALESCE(POW((a.mpg - b.mpg) / s.mpg, 2), 0) + COALESCE(POW((a.cyl - b.cyl) / s.cyl, 2), 0)
+                      + COALESCE(POW((a.hp - b.hp) / s.hp, 2), 0) + COALESCE(POW((a.wt - b.wt) / s.wt, 2), 0)), 6) AS distance
+      FROM c a JOIN c b ON a.model <> b.model CROSS JOIN s)
+SELECT model, CAST(ROW_NUMBER() OVER (PARTITION BY model ORDER BY distance, similar_model) AS INTEGER) AS rank, similar_model, distance
+FROM p QUALIFY rank <= 5
+"""

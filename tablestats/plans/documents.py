@@ -15,6 +15,7 @@ from tablestats.operators import similarity as sim
 from tablestats.operators import table, text
 from tablestats.operators.graph import connected_components
 from tablestats.operators.reuse import reused_text_sources as find_sources
+from tablestats.operators.revisions import document_revisions as find_revisions
 from tablestats.sources.tables import read_table
 from tablestats.sources.workspace import new_work_dir, saved_table
 
@@ -247,6 +248,16 @@ def reused_text_sources(spark, data_dir):
     return find_sources(articles(spark, data_dir), ["uploaded_at"], K_CORPUS)
 
 
+def document_revisions(spark, data_dir, out_dir: str | None = None):
+    """Every edited copy with the earlier upload it resembles most, and how many lines were kept, added and removed.
+
+    Writes the added and removed lines of each document under ``out_dir``.
+    """
+    revisions, changes = find_revisions(articles(spark, data_dir), ["uploaded_at"], K_CORPUS, MAX_DISTANCE)
+    changes.write.mode("overwrite").parquet(out_dir or new_work_dir(spark, "document_revisions"))
+    return revisions
+
+
 def exact_near_duplicate_pairs_by_source(spark, data_dir):
     """All near-duplicate pairs with both upload folders, the earlier upload first."""
     docs = articles(spark, data_dir)

@@ -67,6 +67,7 @@ CASES = [
     (cars.distinct_rows, cars.DISTINCT_ROWS_SQL),
     (cars.sort_rows, cars.SORT_ROWS_SQL),
     (cars.append_rows, cars.APPEND_ROWS_SQL),
+    (cars.similar_cars, cars.SIMILAR_CARS_SQL),
     (roster.select_columns, roster.SELECT_COLUMNS_SQL),
     (roster.distinct_count, roster.DISTINCT_COUNT_SQL),
     (roster.top_rows, roster.TOP_ROWS_SQL),

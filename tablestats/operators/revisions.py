@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablestats.functions.names import col, cols
-from tablestats.operators.similarity import prefix_filter_reps, representatives, with_both_texts
+from tablestats.operators.similarity import near_reps, representatives, with_both_texts
 from tablestats.operators.table import one_per_key
 from tablestats.sources.workspace import saved_table
 
@@ -25,7 +25,7 @@ def revised_from(docs: DataFrame, order: Sequence[str], k: int = 8, max_distance
     ``order``, then of their id; of equally similar ones the first is the source.  ``rep`` and ``source_rep`` stand for all
     documents of the same text.  Documents without a source have no row.
     """
-    members, near = prefix_filter_reps(docs, k, max_distance, doc_id, text)
+    members, near = near_reps(docs, k, max_distance, doc_id, text)
     place = F.struct(*cols(order), col(doc_id).alias("id")).alias("place")
     placed = saved_table(members.select("doc_id", "rep").join(one_per_key(docs.select(col(doc_id).alias("doc_id"), place), ["doc_id"]), "doc_id"), "placed")
     # Only the first document of a text can be the source of another text's.

@@ -20,6 +20,26 @@ def test_overlap_is_exact(k):
             assert sets.overlap(a, b, k) == sets.overlap(b, a, k) == (len(ours & theirs), len(ours | theirs))
 
 
+def test_two_texts_shorter_than_a_shingle():
+    assert sets.overlap("abc", "def", 8) == sets.overlap("", "abcdef", 8) == (0, 0)
+
+
+def test_banded_pairs_are_scored_with_one_set_a_text(spark, monkeypatch):
+    """Made-up texts that all share a band: each is read once, not once for each of its pairs."""
+    rng = random.Random(2)
+    texts = ["the same start of all these texts, which goes on for quite a while: " + "".join(rng.choices("abc", k=40)) for _ in range(30)] + ["short"]
+    first, second = np.triu_indices(len(texts), 1)
+    read, code_points = [], sets.code_points
+    monkeypatch.setattr(sets, "code_points", lambda text: read.append(text) or code_points(text))
+    both, either = sets.overlaps(texts, first, second, 8)
+    assert sorted(read) == sorted(texts)
+    assert list(zip(both, either)) == [sets.overlap(texts[i], texts[j], 8) for i, j in zip(first, second)]
+    docs = spark.createDataFrame(list(enumerate(texts[:-1])), "doc_id bigint, text string")
+    want = {(i, j): b / e for i, j, b, e in zip(first, second, both, either) if j < 30}
+    got = {(r.id1, r.id2): r.jaccard for r in similarity.lsh_scores(docs).collect()}
+    assert len(got) > 30 and all(want[p] == jaccard for p, jaccard in got.items())
+
+
 @pytest.mark.parametrize("least", [0.5, 0.8, 0.9])
 def test_similar_sets_share_enough_keys(least):
     rng = np.random.default_rng(1)

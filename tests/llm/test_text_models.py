@@ -37,6 +37,12 @@ def test_no_labels_no_language(spark):
     assert docs.select(predicted_language(fit_languages(docs), F.col("text")).alias("p")).first().p.lang_pred == "und"
 
 
+def test_few_labels_among_many_texts(spark):
+    """Most tasks see no labelled text."""
+    docs = spark.createDataFrame([(i, "made up text", "en" if i == 5 else None) for i in range(40)], "doc_id bigint, text string, lang string")
+    assert fit_languages(docs).languages == ["en"]
+
+
 def test_probabilities_match_the_formula(spark):
     """The sharded model against interpolated Kneser-Ney written out over dictionaries."""
     texts = [*sentences(NORTH, 12, 8), "", "ф"]
@@ -141,15 +147,9 @@ def test_compared_fingerprints(spark):
     assert b.fingerprints[:3] == ["", "", ""] and b.likeness == [1, 1, 1, 0]
 
 
-def test_a_sample_of_labelled_texts_is_bounded_and_varied(spark, monkeypatch):
-    """Texts without ids are picked by what they say, and repeated rows count once."""
-    clusters = language._clusters
-
-    def counted(idf, per_language):
-        fit = clusters(idf, per_language)
-        return lambda sample: fit(sample).assign(centroid=[[float(len(sample))] * language.DIMENSIONS] * len(fit(sample)))
-
-    monkeypatch.setattr(language, "_clusters", counted)
+def test_a_sample_of_labelled_texts_is_bounded_and_varied(spark):
+    """The texts learned from are all labelled ones: those without ids and every repeated row count."""
     rows = [(None, f"made up text number {i}", "en") for i in range(300)] + [(1, "the same text", "en")] * 300
-    model = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), sample=50)
-    assert 45 <= model.centroids[0][0] <= 50
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), per_language=1)
+    total = language.vectors(np.stack([language.trigram_counts(text) for _, text, _ in rows]), model.idf).sum(axis=0)
+    assert np.allclose(model.centroids, [total / np.linalg.norm(total)], atol=1e-7)

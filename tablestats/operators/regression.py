@@ -31,13 +31,14 @@ def least_squares(df: DataFrame, target: str, terms: Sequence[str]) -> DataFrame
         spread[np.tril_indices(len(names))] = found[len(names) :]
         inner, cross = (spread + np.tril(spread, -1).T)[:-1, :-1], spread[-1, :-1]
         scale = np.sqrt(np.diag(inner))
-        if (scale > 1e-12 * np.abs(means[:-1])).all() and np.linalg.eigvalsh(inner / np.outer(scale, scale))[0] > 1e-12:
+        if (scale > 1e-12 * np.abs(means[:-1])).all() and (least := np.linalg.eigvalsh(inner / np.outer(scale, scale))[0]) > 1e-12:
             inverse = np.linalg.inv(inner / np.outer(scale, scale)) / np.outer(scale, scale)
             slopes = inverse @ cross
             estimates = np.append(means[-1] - slopes @ means[:-1], slopes)
             fitted = sum((F.lit(float(b)) * (col(t) - F.lit(float(m))) for b, t, m in zip(slopes, terms, means)), F.lit(float(means[-1])))
             squares = rows.agg(F.sum(F.pow(col(target) - fitted, 2))).first()[0]
-            noise = n * (1e-14 * max(abs(means[-1]), np.sqrt(spread[-1, -1]))) ** 2
+            # The more alike the terms, the more of a perfect fit's residuals is rounding.
+            noise = n * (1e-14 * max(abs(means[-1]), np.sqrt(spread[-1, -1]))) ** 2 / least
             variance = squares / (n - len(estimates)) if squares > noise else 0.0
             diagonal = np.append(1 + means[:-1] @ inverse @ means[:-1], np.diag(inverse)) / n
             errors = np.sqrt(variance * diagonal)

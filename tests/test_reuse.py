@@ -5,7 +5,7 @@ import random
 import duckdb
 import pytest
 
-from tablestats.operators import similarity
+from tablestats.operators import reuse, similarity
 from tablestats.operators.reuse import reused_text_sources
 from tablestats.plans import documents
 from tests import brute
@@ -61,3 +61,21 @@ def test_pairs_with_folders_and_counts_by_shingle_length(spark, sf0001):
     assert got.keys() == want.keys() and all(abs(got[p] - want[p]) < 1e-12 for p in want)
     sweep = documents.near_duplicate_pairs_k_sweep(spark, sf0001, [5, 11]).collect()
     assert [tuple(r) for r in sweep] == [(k, sum(t is not None and len(t) >= k for t in texts.values()), len(brute.near_pairs(texts, k))) for k in (5, 11)]
+
+
+def test_reuse_where_every_shingle_is_common(spark):
+    """Texts of few syllables share nearly all shingles, so longer runs must tell them apart; one text is too short for these."""
+    rng = random.Random(1)
+    syllables = ["ba", "ko", "mi", "tu", "re", "xo"]
+    made = lambda n: "".join(rng.choice(syllables) for _ in range(n))
+    texts = [made(150) for _ in range(300)]
+    texts += [texts[7][40:200] + made(40), made(60) + texts[200][:150], texts[5][:100] + "-" + texts[5][100:], texts[9][50:70]]
+    rows = [(i, t, i // 3) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, at int").repartition(4)
+    assert reuse.telling_length(df, 8) > 8
+    pairs = reuse.likely_sources(df.withColumnRenamed("at", "place"), 8, 0.5).collect()
+    assert {(300, 7), (301, 200), (302, 5), (303, 9)} <= {tuple(p) for p in pairs} and len(pairs) < 3000
+    got = {r.doc_id: (r.source_id, r.share) for r in reused_text_sources(df, ["at"]).collect()}
+    want = expected(rows)
+    assert {i: got.get(i) for i in range(300, 304)} == {i: want[i] for i in range(300, 304)}
+    assert all(got[i] == want[i] for i in got)

@@ -79,3 +79,15 @@ def test_reuse_where_every_shingle_is_common(spark):
     want = expected(rows)
     assert {i: got.get(i) for i in range(300, 304)} == {i: want[i] for i in range(300, 304)}
     assert all(got[i] == want[i] for i in got)
+
+
+def test_pairs_by_shingle_length_count_copies_of_long_enough_texts(spark, monkeypatch):
+    """Copies of a 7-character text count up to that length; the texts meet once for all lengths."""
+    text = "the quick brown fox jumps over the lazy dog, and runs away from it at once"
+    texts = ["seven c", "seven c", "seven c", text, text, text + "!", text[:40], None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    met = []
+    monkeypatch.setattr(similarity, "with_both_texts", lambda *a, f=similarity.with_both_texts: met.append(a) or f(*a))
+    got = {r.k: r.pairs for r in similarity.near_duplicate_pair_counts(df, [5, 7, 8, 80]).collect()}
+    want = {k: len(brute.near_pairs(dict(enumerate(texts)), k)) for k in (5, 7, 8)}
+    assert got == want == {5: 6, 7: 6, 8: 3} and len(met) == 1

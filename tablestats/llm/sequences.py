@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablestats.llm.rows import short_batches
-from tablestats.llm.token_files import WordEncoder
+from tablestats.llm.token_files import LETTER, WordEncoder
 from tablestats.sources.workspace import saved_table
 
 #: Pieces that are packed together in one task, on average.
@@ -27,13 +27,19 @@ _NEVER = 1 << 40
 
 
 class SpacedWordEncoder(WordEncoder):
-    """Encodes texts with a tokenizer that drops white space and never merges across it."""
+    """Encodes texts with a tokenizer that lowers letters, drops white space and never merges across it."""
 
     @staticmethod
-    def words(text: str) -> list[str]:
-        for space in "\t\n\v\f\r":
-            text = text.replace(space, " ")
-        return [w for w in text.split(" ") if w]
+    def model_form(word: str) -> str:
+        return word.lstrip(" ").lower()
+
+    @staticmethod
+    def folded(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+        # A capital keeps its case before characters that may be marks, which compose with it first.  Each text ends in a NUL, so there is a next byte.
+        capitals = np.flatnonzero((data >= 65) & (data <= 90))
+        lowered = data.copy()
+        lowered[capitals[kinds[capitals + 1] >= LETTER]] += 32
+        return lowered
 
 
 @cache

@@ -57,6 +57,14 @@ def test_words_encode_like_whole_texts():
         assert counts.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
 
 
+def test_marks_make_no_new_words():
+    words = WordEncoder(TOKENIZER, most_words=6)
+    words.encode([" end, end.\n end! (end) end"], 0)
+    assert [w for w in words.number if "end" in w] == [" end", "end"]
+    words.encode([" end of it"], 0)  # too many words by now: frequent ones stay
+    assert " end" in words.number and len(words.number) < 9
+
+
 def test_token_files_round_trip(spark, tmp_path):
     rows = [(i * 7 % 101, f"text number {i} " * (i % 5)) for i in range(101)] + [(500, None)]
     path = str(tmp_path / "tokens")

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -6,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tablestats.llm import sequences
-from tablestats.llm.sequences import pack_by_sum_of_squares, pack_documents
+from tablestats.llm.sequences import SpacedWordEncoder, pack_by_sum_of_squares, pack_documents
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -61,3 +62,18 @@ def test_pieces_are_whole_and_sequences_have_no_gaps(spark, monkeypatch, group):
 
 def test_no_documents(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id bigint, text string"), TOKENIZER).count() == 0
+
+
+def test_words_in_any_case_encode_like_whole_texts():
+    rng = random.Random(4)
+    # Made-up texts of characters that compose, change with their case or look like special tokens.
+    pool = [*"aBéÉßΣİK²3'’_.,H=\n\t \u00a0\u0301\u0331\u0338", "'s", "'LL", "  ", "The", "中文", "\0", "<|endoftext|>", "<|EndOfText|>"]
+    texts = ["".join(rng.choices(pool, k=rng.randrange(15))) for _ in range(3000)]
+    plain, words = Tokenizer.from_file(TOKENIZER), SpacedWordEncoder(TOKENIZER, most_words=500)
+    for at in range(0, len(texts), 500):
+        ids, counts = words.encode(texts[at : at + 500], 0)
+        want = [plain.encode(t, add_special_tokens=False).ids + [0] for t in texts[at : at + 500]]
+        assert counts.tolist() == list(map(len, want)) and ids.tolist() == sum(want, [])
+    words.clear()
+    words.encode([" Word wORD, word."], 0)
+    assert [w for w in words.number if "word" in w.lower()] == [" word"]
